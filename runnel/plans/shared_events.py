@@ -210,3 +210,49 @@ SELECT d + s * INTERVAL 5 MINUTE AS step_end,
 FROM grid
 """
 
+
+_EVENT_ALERT = f"""
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_ORDER_SQL}) AS n FROM t
+),
+f AS (SELECT *, (CASE WHEN n < threshold THEN 0 WHEN n = threshold THEN 1 ELSE 2 END)::INTEGER AS flag FROM n),
+nx AS (
+  SELECT *, min(CASE WHEN flag = 1 THEN n END) OVER (
+    PARTITION BY user_id ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS alert_n
+  FROM f
+),
+a AS (SELECT user_id, n, ts AS alert_ts FROM f WHERE flag = 1)
+SELECT nx.event_id, nx.user_id, nx.ts, nx.flag,
+       CASE WHEN flag = 1 THEN 'alert' WHEN flag = 2 THEN 'passed' ELSE 'released' END AS route,
+       CASE WHEN flag <> 2 THEN a.alert_ts END AS release_ts
+FROM nx LEFT JOIN a ON a.user_id = nx.user_id AND a.n = nx.alert_n
+WHERE flag <> 0 OR a.alert_ts IS NOT NULL
+"""
+
+EVENTS_THRESHOLD_ALERT_SQL = f"""
+WITH t AS (SELECT *, 65 AS threshold FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+{_EVENT_ALERT}"""
+
+EVENTS_THRESHOLD_ALERT_VERSIONED_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN ts >= TIMESTAMP '2024-01-21' THEN 30 WHEN ts >= TIMESTAMP '2024-01-11' THEN 45
+                 WHEN ts >= TIMESTAMP '2024-01-01' THEN 15 END AS threshold
+  FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL
+),
+{_EVENT_ALERT}"""
+
+EVENTS_EARLY_FIRING_RECOUNT_SQL = """
+WITH panes AS (
+  SELECT event_type, date_trunc('day', ts) AS window_start, count(*) AS s
+  FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT *, 5 * (s // 10) * (s // 10 + 1) + s AS pane_total,
+         coalesce(sum(5 * (s // 10) * (s // 10 + 1) + s) OVER (
+           PARTITION BY event_type ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM panes
+), fire AS (SELECT *, unnest(range(1, s // 10 + 1)) AS j FROM p)
+SELECT event_type, window_start, (10 * j)::BIGINT AS rows_seen, (off + 5 * j * (j + 1))::BIGINT AS total, false AS is_final
+FROM fire
+UNION ALL
+SELECT event_type, window_start, s::BIGINT, (off + pane_total)::BIGINT, true FROM p
+"""

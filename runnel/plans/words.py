@@ -56,7 +56,8 @@ def last_n_pane_sums(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
 def range_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word where rows tied on ``ts`` share one value."""
     rows = emissions(spark, tables_dir).select("event_id", "ts", "word")
-    return rank_in_order(rows, ["word"], ORDER, "ts", out="total", ties="range")
+    out = rank_in_order(rows, ["word"], ORDER, "ts", out="total", ties="range")
+    return out.select("event_id", "ts", "word", "total")
 
 
 def _early(spark: SparkSession, tables_dir: str, recount: bool) -> DataFrame:
@@ -220,3 +221,132 @@ def approx_word_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     counts = rows.groupBy("day", "word").agg(F.count(F.lit(1)).alias("c"))
     out = sketches.count_quantiles(counts, "day", "c", [0.5, 0.9, 0.99])
     return out.select("day", "q", F.col("value").cast("bigint").alias("value"), F.col("n").alias("words"))
+
+
+_E = "e AS (SELECT DISTINCT event_id, ts, word, task_id FROM word_events WHERE word IS NOT NULL)"
+
+
+def _bucket_sql(col: str, seconds: int) -> str:
+    return f"to_timestamp(floor(epoch_ms({col}) / {seconds * 1000}) * {seconds})"
+
+
+LIFETIME_RUNNING_COUNT_SQL = f"""WITH {_E}
+SELECT event_id, ts, word, {_bucket_sql('ts', 300)} AS window_start,
+       row_number() OVER (PARTITION BY word ORDER BY ts, event_id) AS n
+FROM e
+"""
+
+ACCUMULATING_PANE_SUMS_SQL = f"""WITH {_E}, w AS (SELECT *, {_bucket_sql('ts', 300)} AS window_start FROM e)
+SELECT event_id, word, window_start,
+       row_number() OVER (PARTITION BY word, window_start ORDER BY ts, event_id) AS pane_count
+FROM w
+"""
+
+LAST_N_PANE_SUMS_SQL = f"""WITH {_E}, w AS (SELECT *, {_bucket_sql('ts', 300)} AS window_start FROM e)
+SELECT event_id, word, window_start, (count(*) OVER f)::INTEGER AS kept, (sum(task_id) OVER f)::BIGINT AS task_sum
+FROM w WINDOW f AS (PARTITION BY word, window_start ORDER BY ts, event_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+RANGE_RUNNING_TOTAL_SQL = f"""WITH {_E}
+SELECT event_id, ts, word,
+       count(*) OVER (PARTITION BY word ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+FROM e
+"""
+
+_PANES = f"""{_E}, panes AS (
+  SELECT word, {_bucket_sql('ts', 300)} AS window_start, {_bucket_sql('ts', 300)} + INTERVAL 5 MINUTE AS window_end,
+         count(*) AS s
+  FROM e GROUP BY ALL
+), fire AS (
+  SELECT word, window_start, window_end, s, unnest(range(1, s // 10 + 1)) AS j FROM panes
+)"""
+
+EARLY_FIRING_WINDOW_COUNT_SQL = f"""WITH {_PANES}, rows AS (
+  SELECT word, window_start, window_end, 10 * j AS total, false AS is_final FROM fire
+  UNION ALL SELECT word, window_start, window_end, s, true FROM panes
+)
+SELECT word, window_start, window_end, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS start_text,
+       strftime(window_end, '%Y-%m-%d %H:%M:%S') AS end_text, total::BIGINT AS total, is_final
+FROM rows
+"""
+
+EARLY_FIRING_RECOUNT_SQL = f"""WITH {_PANES}
+SELECT word, window_start, window_end, (10 * j)::BIGINT AS rows_seen, (5 * j * (j + 1))::BIGINT AS total, false AS is_final
+FROM fire
+UNION ALL
+SELECT word, window_start, window_end, s::BIGINT, (5 * (s // 10) * (s // 10 + 1) + s)::BIGINT, true FROM panes
+"""
+
+TUMBLING_WORD_COUNTS_SQL = f"""WITH {_E}
+SELECT {_bucket_sql('ts', 5)} AS window_start, {_bucket_sql('ts', 5)} + INTERVAL 5 SECOND AS window_end,
+       word, count(*) AS count
+FROM e GROUP BY ALL
+"""
+
+HOURLY_WORD_COUNTS_SQL = f"""WITH {_E}
+SELECT {_bucket_sql('ts', 3600)} AS window_start, word, count(*) AS num, true AS is_add FROM e GROUP BY ALL
+"""
+
+WINDOW_LEADERBOARD_SQL = f"""WITH {_E}, c AS (
+  SELECT {_bucket_sql('ts', 60)} AS window_start, word, count(*) AS count FROM e GROUP BY ALL
+)
+SELECT window_start, word, count,
+       (row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word COLLATE "binary"))::INTEGER AS position
+FROM c
+"""
+
+TOP_WORDS_PER_HOUR_SQL = f"""WITH {_E}, c AS (
+  SELECT {_bucket_sql('ts', 3600)} AS window_start, word, count(*) AS count FROM e GROUP BY ALL
+), r AS (
+  SELECT *, (row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word COLLATE "binary"))::INTEGER AS position
+  FROM c
+)
+SELECT window_start, position, word, count FROM r WHERE position <= 10
+"""
+
+CLEAN_WORD_EVENTS_SQL = """
+SELECT event_id, any_value(ts) AS ts, any_value(word) AS word, any_value(task_id) AS task_id, count(*) AS copies,
+       coalesce(any_value(word) <> '', false) AS usable
+FROM word_events GROUP BY event_id
+"""
+
+_LAG = """d AS (SELECT DISTINCT event_id, ts, word FROM word_events),
+l AS (
+  SELECT *, max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d
+)"""
+
+LATE_ROW_REPORT_SQL = f"""WITH {_LAG}, g AS (
+  SELECT *, greatest(coalesce(epoch_us(before) - epoch_us(ts), 0), 0) AS lag_us FROM l
+)
+SELECT to_timestamp(floor(epoch_ms(ts) / 3600000) * 3600) AS hour, count(*) AS rows,
+       count(*) FILTER (WHERE lag_us > 0) AS late_rows, count(*) FILTER (WHERE lag_us > 3500000) AS late_over_3500ms,
+       max(lag_us // 1000)::BIGINT AS max_lag_ms
+FROM g GROUP BY ALL
+"""
+
+LATE_TOLERANT_WINDOW_COUNTS_SQL = """WITH d AS (SELECT DISTINCT event_id, ts, word FROM word_events WHERE word IS NOT NULL),
+l AS (
+  SELECT *, max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d
+), k AS (
+  SELECT * FROM l
+  WHERE NOT coalesce((floor(epoch_us(ts) / 5000000) + 1) * 5000000 <= epoch_us(before) - 3500000, false)
+)
+SELECT to_timestamp(floor(epoch_ms(ts) / 5000) * 5) AS window_start, word, count(*) AS count FROM k GROUP BY ALL
+"""
+
+WEIGHTED_FAN_OUT_SQL = """
+WITH d AS (SELECT DISTINCT event_id, ts, word FROM word_events)
+SELECT 'map1' AS branch, event_id, ts, word, 1 AS weight FROM d
+UNION ALL SELECT 'map2', event_id, ts, word, 2 FROM d
+"""
+
+WORD_STREAM_GENERATE_SQL = """
+WITH d AS (SELECT DISTINCT event_id, ts, word FROM word_events),
+v AS (
+  SELECT word, (row_number() OVER (ORDER BY word COLLATE "binary")) - 1 AS i
+  FROM (SELECT DISTINCT word FROM d WHERE word IS NOT NULL AND word <> '' AND word = lower(trim(word)))
+), ids AS (SELECT unnest(range(0, (SELECT count(DISTINCT event_id) FROM d))) AS id),
+h AS (SELECT id, ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT AS h FROM ids)
+SELECT h.id, (SELECT min(ts) FROM d) + h.id * INTERVAL 1 SECOND AS ts, v.word
+FROM h JOIN v ON v.i = h.h % (SELECT count(*) FROM v)
+"""
