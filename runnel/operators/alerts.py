@@ -67,16 +67,14 @@ def release_plan(
     # so the release order agrees with the order the flags were counted in.
     order = [*order, n] if n in flagged.columns else list(order)
     alert = F.struct(F.col(row_id).alias("alert_id"), F.col(ts).alias("alert_ts"))
-    live = flagged.where(F.col("flag").isin(0, 1))
     filled = fill_from_marker(
-        live, keys, order, ts, F.when(F.col("flag") == 1, alert), "__release", "next", True, bucket
+        flagged, keys, order, ts, F.when(F.col("flag") == 1, alert), "__release", "next", True, bucket
     )
-    release_type = filled.schema["__release"].dataType
-    passed = flagged.where(F.col("flag") == 2).withColumn("__release", F.lit(None).cast(release_type))
-    out = filled.unionByName(passed).withColumn("origin", F.lit("stream"))
+    out = filled.withColumn("__release", F.when(F.col("flag") != 2, F.col("__release")))
+    out = out.withColumn("origin", F.lit("stream"))
     if prior is not None:
         order_key = F.struct(*[F.col(c) for c in order])
-        firsts = live.where(F.col("flag") == 1).groupBy(*keys).agg(F.min_by(alert, order_key).alias("__release"))
+        firsts = filled.where(F.col("flag") == 1).groupBy(*keys).agg(F.min_by(alert, order_key).alias("__release"))
         held_before = prior.join(firsts, keys, "left").withColumn("flag", F.lit(0)).withColumn("origin", F.lit("prior"))
         out = out.unionByName(held_before, allowMissingColumns=True)
     rel = F.col("__release")

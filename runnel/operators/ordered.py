@@ -74,6 +74,7 @@ def rank_in_order(
     keys = list(keys)
     d = _with_bucket(df, ts, bucket)
     local_window = Window.partitionBy(*keys, _B)
+    d = d.withColumn("__size", F.count(F.lit(1)).over(local_window))
     if ties == "rows":
         local = F.row_number().over(local_window.orderBy(*_order(order, False)))
     elif ties == "range":
@@ -83,11 +84,14 @@ def rank_in_order(
     else:
         raise ValueError("ties must be 'rows' or 'range'")
     d = d.withColumn("__local", local)
-    per_bucket = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__rows"))
+    # Aggregating the windowed frame reuses its exchange on (keys, bucket).
+    per_bucket = d.groupBy(*keys, _B).agg(F.max("__size").alias("__rows"))
     earlier = _by_key(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, _B, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
     joined = d.join(per_bucket, [*keys, _B])
-    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("bigint")).drop(_B, "__local", "__before")
+    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("bigint")).drop(
+        _B, "__local", "__before", "__size"
+    )
 
 
 def fill_from_marker(
@@ -115,18 +119,21 @@ def fill_from_marker(
     ordering = _order(order, descending)
     upto = 0 if include_current else -1
     local_window = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upto)
-    d = d.withColumn("__local", F.last("__v", ignorenulls=True).over(local_window))
-    # The bucket's last marker in the direction of travel.
-    order_key = F.struct(*[F.col(c) for c in order])
-    pick = F.min_by if descending else F.max_by
-    per_bucket = d.groupBy(*keys, _B).agg(
-        pick(F.col("__v"), F.when(F.col("__v").isNotNull(), order_key)).alias("__edge")
+    whole = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
+    d = d.withColumn("__local", F.last("__v", ignorenulls=True).over(local_window))
+    # The bucket's last marker in the direction of travel, taken from the same
+    # windowed frame so the grouping reuses its exchange on (keys, bucket).
+    d = d.withColumn("__bedge", F.last("__v", ignorenulls=True).over(whole))
+    per_bucket = d.groupBy(*keys, _B).agg(F.first("__bedge", ignorenulls=True).alias("__edge"))
     bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
     earlier = _by_key(keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, _B, F.last("__edge", ignorenulls=True).over(earlier).alias("__carry"))
     joined = d.join(per_bucket, [*keys, _B])
-    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop(_B, "__v", "__local", "__carry")
+    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop(
+        _B, "__v", "__local", "__carry", "__bedge"
+    )
 
 
 def previous_row(

@@ -20,7 +20,8 @@ FIELDS = ["event_id", "ts", "user_id", "ip", "event_type"]
 def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct login attempts (redelivered copies once)."""
     utc(spark)
-    return read_table(spark, tables_dir, "login_events").dropDuplicates(["event_id"])
+    # Redelivered copies are equal rows.
+    return read_table(spark, tables_dir, "login_events").select("event_id", "ts", "user_id", "ip", "event_type").distinct()
 
 
 def _warnings(rows: DataFrame, keys: list[str], within: str = "1 second") -> DataFrame:

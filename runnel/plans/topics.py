@@ -81,13 +81,14 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_from_messages(message_log: DataFrame) -> DataFrame:
     """One document per distinct (topic, partition, offset); tombstones kept."""
-    msgs = message_log.dropDuplicates(["topic", "partition", "offset"])
     doc_id = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    return msgs.select(
+    docs = message_log.select(
         doc_id.alias("doc_id"), "topic", "partition", "offset",
         F.decode(F.col("key"), "UTF-8").alias("key"), F.decode(F.col("value"), "UTF-8").alias("value"),
         "timestamp",
     )
+    # Redelivered copies are equal rows.
+    return docs.distinct()
 
 
 def topic_to_document_copy(spark: SparkSession, tables_dir: str) -> DataFrame:

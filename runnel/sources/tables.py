@@ -1,9 +1,10 @@
 """Stored tables and their cleaned row forms.
 
 Every job reads Parquet through ``read_table`` so that column pruning and
-filter pushdown reach the scan.  Redelivered copies are removed by key with
-``dropDuplicates``, which Spark runs as a partial then final aggregate, so the
-shuffle carries one row per key and partition.
+filter pushdown reach the scan.  Redelivered copies are equal rows, so they are
+removed with ``distinct`` over the projected columns, which Spark runs as a
+partial then final hash aggregate: the shuffle carries one row per key and
+partition.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_emissions(word_events: DataFrame) -> DataFrame:
-    """Word events with redelivered copies (same ``event_id``) kept once."""
-    return word_events.dropDuplicates(["event_id"])
+    """Word events with redelivered copies (same ``event_id``) kept once.
+
+    Copies are equal in every column, so a ``distinct`` over the row is the
+    same as keeping one row per ``event_id``, and runs as a hash aggregate.
+    """
+    return word_events.select("event_id", "ts", "word", "task_id").distinct()
 
 
 def topic_messages(message_log: DataFrame, topic: str, keep_null: bool = False) -> DataFrame:
@@ -31,5 +36,9 @@ def topic_messages(message_log: DataFrame, topic: str, keep_null: bool = False)
     rows = message_log.where(F.col("topic") == topic)
     if not keep_null:
         rows = rows.where(F.col("value").isNotNull())
-    rows = rows.dropDuplicates(["partition", "offset"])
-    return rows.withColumn("text", F.decode(F.col("value"), "UTF-8"))
+    # Copies of a message are equal rows; decode first so the distinct groups
+    # on plain columns in a hash aggregate.
+    rows = rows.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", F.decode(F.col("value"), "UTF-8").alias("text")
+    )
+    return rows.distinct()
