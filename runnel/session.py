@@ -21,11 +21,15 @@ def utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh temporary
-    folder is made and recorded in the session so later calls agree.
+    When the setting is absent in a local session (tests, examples), a fresh
+    temporary folder is made and recorded in the session so later calls
+    agree.  On a cluster the setting is required: a folder local to the
+    driver would not be seen by the executors or survive their loss.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="runnel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
