@@ -17,16 +17,15 @@ vocabulary, not of the stream.
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from runnel.session import checkpoint_root, utc
+from runnel.streaming.versioned import read_version, write_version
 
 WORD_EVENTS_SCHEMA = StructType(
     [
@@ -44,7 +43,6 @@ TOTALS_SCHEMA = StructType(
         StructField("last_ts", TimestampType(), True),
     ]
 )
-_VERSION = "version"
 
 
 def word_event_stream(spark: SparkSession, source: str, files: str = "word_events*.parquet") -> DataFrame:
@@ -56,16 +54,6 @@ def word_event_stream(spark: SparkSession, source: str, files: str = "word_event
     return spark.readStream.schema(WORD_EVENTS_SCHEMA).option("pathGlobFilter", files).parquet(source)
 
 
-def _stored_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the versions stored under ``table_dir`` (a file listing, no scan)."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return []
-    found = (re.search(rf"/{_VERSION}=(\d+)/", f) for f in files)
-    return sorted({int(m.group(1)) for m in found if m})
-
-
 def read_word_totals(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest stored version of the totals (older than batch ``before``), or None.
 
@@ -73,10 +61,7 @@ def read_word_totals(spark: SparkSession, table_dir: str, before: int | None = N
     folder listing, so the cost stays the size of the vocabulary however many
     batches have been merged.
     """
-    versions = [v for v in _stored_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/{_VERSION}={versions[-1]}")
+    return read_version(spark, table_dir, TOTALS_SCHEMA, before)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -92,7 +77,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
             (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("total"),
             F.greatest(F.col("last_ts"), F.col("batch_ts")).alias("last_ts"),
         )
-    merged.write.mode("overwrite").parquet(f"{table_dir}/{_VERSION}={batch_id}")
+    write_version(merged, table_dir, batch_id)
 
 
 def start_word_totals(
