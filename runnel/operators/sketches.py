@@ -29,7 +29,9 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, share: float) -> DataF
     Columns: ``group``, ``item``, ``est_count`` (double) and ``group_total``.
     """
     counts = rows.groupBy(group, item).agg(F.count(F.lit(1)).alias("__c"))
-    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("group_total"))
+    # Totals come from the grouped counts, so the shuffle of the counts is
+    # reused and the rows are not read a second time.
+    totals = counts.groupBy(group).agg(F.sum("__c").alias("group_total"))
     joined = counts.join(totals, group)
     heavy = joined.where(F.col("__c") >= F.lit(share) * F.col("group_total"))
     return heavy.select(group, item, F.col("__c").cast("double").alias("est_count"), "group_total")

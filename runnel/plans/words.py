@@ -203,8 +203,13 @@ def word_stream_generate(
 
 
 def approx_distinct_words_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct words per hour (HyperLogLog++)."""
-    rows = emissions(spark, tables_dir)
+    """Estimated distinct words per hour (HyperLogLog++).
+
+    Redelivered copies carry the same word, so they cannot change a distinct
+    count; the rows go into the sketch without the dedupe shuffle.
+    """
+    utc(spark)
+    rows = read_table(spark, tables_dir, "word_events").select("ts", "word").where(F.col("word").isNotNull())
     return sketches.approx_distinct(rows, [floor_time(F.col("ts"), "1 hour").alias("hour")], "word", "distinct_words", 0.01)
 
 
