@@ -73,8 +73,10 @@ def release_plan(
     out = filled.withColumn("__release", F.when(F.col("flag") != 2, F.col("__release")))
     out = out.withColumn("origin", F.lit("stream"))
     if prior is not None:
+        # A key's first alert releases what was held before the run; it comes
+        # from the flags alone, so the fill above is not computed twice.
         order_key = F.struct(*[F.col(c) for c in order])
-        firsts = filled.where(F.col("flag") == 1).groupBy(*keys).agg(F.min_by(alert, order_key).alias("__release"))
+        firsts = flagged.where(F.col("flag") == 1).groupBy(*keys).agg(F.min_by(alert, order_key).alias("__release"))
         held_before = prior.join(firsts, keys, "left").withColumn("flag", F.lit(0)).withColumn("origin", F.lit("prior"))
         out = out.unionByName(held_before, allowMissingColumns=True)
     rel = F.col("__release")

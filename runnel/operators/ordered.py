@@ -12,10 +12,14 @@ per-bucket table:
   each row, the as-of "last marker" of the key.
 * ``previous_row``: the key's previous row, as a struct.
 
-The per-bucket table has one row per non-empty ``(key, bucket)``; its window
-over the key is the only serial part, and it holds one row per bucket, not per
-event.  The window over ``(key, bucket)`` and the join back use the same hash
-partitioning, so Spark plans one exchange of the event rows for both.
+The per-bucket table has one row per non-empty ``(key, bucket)``, built by a
+grouped aggregate that Spark combines inside each task before its shuffle;
+its window over the key is the only serial part, and it holds one row per
+bucket, not per event.  The window over ``(key, bucket)`` and the join back
+use the same hash partitioning, so the event rows are shuffled once.  The
+input is read twice (once for the rows, once for the per-bucket table), so a
+caller whose input is expensive to compute materialises it first
+(``runnel.session.materialize``).
 
 Order columns must give a total order inside a key for exact positions; a time
 column that is null would not fall in any bucket and raises an error.
@@ -56,6 +60,15 @@ def _order(cols: Sequence[str | Column], descending: bool) -> list[Column]:
     return out
 
 
+def _sort_key(cols: Sequence[str | Column]) -> Column:
+    """A struct that compares like ascending ``cols`` with nulls last."""
+    fields = []
+    for i, c in enumerate(cols):
+        col = F.col(c) if isinstance(c, str) else c
+        fields += [col.isNull().alias(f"n{i}"), col.alias(f"v{i}")]
+    return F.struct(*fields)
+
+
 def rank_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -74,7 +87,6 @@ def rank_in_order(
     keys = list(keys)
     d = _with_bucket(df, ts, bucket)
     local_window = Window.partitionBy(*keys, _B)
-    d = d.withColumn("__size", F.count(F.lit(1)).over(local_window))
     if ties == "rows":
         local = F.row_number().over(local_window.orderBy(*_order(order, False)))
     elif ties == "range":
@@ -84,14 +96,11 @@ def rank_in_order(
     else:
         raise ValueError("ties must be 'rows' or 'range'")
     d = d.withColumn("__local", local)
-    # Aggregating the windowed frame reuses its exchange on (keys, bucket).
-    per_bucket = d.groupBy(*keys, _B).agg(F.max("__size").alias("__rows"))
+    per_bucket = _with_bucket(df.select(*keys, ts), ts, bucket).groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__rows"))
     earlier = _by_key(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, _B, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
     joined = d.join(per_bucket, [*keys, _B])
-    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("bigint")).drop(
-        _B, "__local", "__before", "__size"
-    )
+    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("bigint")).drop(_B, "__local", "__before")
 
 
 def fill_from_marker(
@@ -119,21 +128,19 @@ def fill_from_marker(
     ordering = _order(order, descending)
     upto = 0 if include_current else -1
     local_window = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upto)
-    whole = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
     d = d.withColumn("__local", F.last("__v", ignorenulls=True).over(local_window))
-    # The bucket's last marker in the direction of travel, taken from the same
-    # windowed frame so the grouping reuses its exchange on (keys, bucket).
-    d = d.withColumn("__bedge", F.last("__v", ignorenulls=True).over(whole))
-    per_bucket = d.groupBy(*keys, _B).agg(F.first("__bedge", ignorenulls=True).alias("__edge"))
+    # The bucket's last marker in the direction of travel: the marker with the
+    # greatest (looking back) or least (looking ahead) position in ``order``.
+    # Every bucket keeps a row, with a null edge when it has no marker.
+    position = F.when(F.col("__v").isNotNull(), _sort_key(order))
+    edge = F.min_by("__v", position) if descending else F.max_by("__v", position)
+    marked = _with_bucket(df, ts, bucket).withColumn("__v", value)
+    per_bucket = marked.groupBy(*keys, _B).agg(edge.alias("__edge"))
     bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
     earlier = _by_key(keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, _B, F.last("__edge", ignorenulls=True).over(earlier).alias("__carry"))
     joined = d.join(per_bucket, [*keys, _B])
-    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop(
-        _B, "__v", "__local", "__carry", "__bedge"
-    )
+    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop(_B, "__v", "__local", "__carry")
 
 
 def previous_row(
@@ -159,10 +166,10 @@ def running_max_before(
     ``order`` is an integer column (such as an arrival number); it is cut into
     ranges of ``bucket_width`` so no single task sees the whole input.
     """
-    d = df.withColumn(_B, F.floor(F.col(order) / F.lit(bucket_width)))
+    bucketed = df.withColumn(_B, F.floor(F.col(order) / F.lit(bucket_width)))
     local_window = Window.partitionBy(_B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__local", F.max(value).over(local_window))
-    per_bucket = d.groupBy(_B).agg(F.max(value).alias("__bmax"))
+    d = bucketed.withColumn("__local", F.max(value).over(local_window))
+    per_bucket = bucketed.groupBy(_B).agg(F.max(value).alias("__bmax"))
     earlier = _by_key([]).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(_B, F.max("__bmax").over(earlier).alias("__carry"))
     joined = d.join(per_bucket, [_B])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def utc(spark: SparkSession) -> SparkSession:
@@ -36,6 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Used where an input that costs a shuffle to compute (a dedupe, a lookup
+    join, a windowed rank) feeds several branches of one plan: the branches
+    read the written rows instead of each computing them again, and the
+    lineage is cut, so a lost executor recomputes from the written rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "runnel", partitions: int = 8) -> SparkSession:
     """A local session for tests and examples: UTC, no UI, few shuffle partitions."""
     builder = (
