@@ -10,7 +10,7 @@ from runnel.operators.ordered import fill_from_marker, rank_in_order
 from runnel.operators.patterns import adjacent_pairs
 from runnel.operators.sketches import approx_distinct
 from runnel.operators.users import daily_users_by_step
-from runnel.session import utc
+from runnel.session import materialize, utc
 from runnel.sources.tables import read_table
 
 ORDER = ["ts", "event_id"]
@@ -25,6 +25,7 @@ def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _warnings(rows: DataFrame, keys: list[str], within: str = "1 second") -> DataFrame:
+    # ``rows`` is read twice (rows and per-bucket edges); callers pass it written once.
     pairs = adjacent_pairs(rows, keys, ORDER, "ts", F.col("event_type") == "fail", within, ["event_id"])
     return pairs.select(
         "event_id", F.col("prev.event_id").alias("prev_event_id"), "ts", "user_id", "ip", "event_type"
@@ -33,12 +34,12 @@ def _warnings(rows: DataFrame, keys: list[str], within: str = "1 second") -> Dat
 
 def failed_login_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent login events, across all users, that are both failures less than 1 s apart."""
-    return _warnings(logins(spark, tables_dir).select(*FIELDS), [])
+    return _warnings(materialize(logins(spark, tables_dir).select(*FIELDS)), [])
 
 
 def keyed_failed_login_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent login events of one user that are both failures less than 1 s apart."""
-    return _warnings(logins(spark, tables_dir).select(*FIELDS), ["user_id"])
+    return _warnings(materialize(logins(spark, tables_dir).select(*FIELDS)), ["user_id"])
 
 
 def warned_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def login_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = logins(spark, tables_dir).select("event_id", "ts", "user_id", "event_type")
     rows = rows.withColumn("outcome", F.lower(F.trim(F.col("event_type")))).withColumn("day", utc_day(F.col("ts")))
     keys = ["day", "user_id"]
-    ranked = rank_in_order(rows, keys, ORDER, "ts", out="n")
+    # The rank and the fill each read their input twice; both inputs are
+    # written once so the dedupe and the rank run once.
+    ranked = materialize(rank_in_order(materialize(rows), keys, ORDER, "ts", out="n"))
     is_fail = F.coalesce(F.col("outcome") == "fail", F.lit(False))
     # Position of the latest non-failure at or before each row; a failure's
     # run length is its distance from it.

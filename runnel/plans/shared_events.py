@@ -18,7 +18,7 @@ from runnel.operators import alerts, firing, windows
 from runnel.operators.lookups import asof_lookup, keyword_matches, keyword_rules, require
 from runnel.operators.patterns import adjacent_pairs
 from runnel.operators.users import daily_users_by_step
-from runnel.session import utc
+from runnel.session import materialize, utc
 from runnel.sources.tables import read_table
 
 ORDER = ["ts", "event_id", "user_id", "event_type", "value", "props"]
@@ -47,7 +47,8 @@ def cents(value: str = "value") -> F.Column:
 
 
 def _alert(rows: DataFrame) -> DataFrame:
-    flagged = alerts.flag_rows(rows, ["user_id"], ORDER, "ts", "threshold")
+    # The flags feed the fill and the first alerts; they are ranked once.
+    flagged = materialize(alerts.flag_rows(rows, ["user_id"], ORDER, "ts", "threshold"))
     plan = alerts.release_plan(flagged, ["user_id"], ORDER, "ts", "event_id")
     return alerts.emitted(plan).select("event_id", "user_id", "ts", "flag", "route", "release_ts")
 

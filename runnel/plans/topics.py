@@ -15,7 +15,7 @@ from runnel.operators import windows
 from runnel.operators.ordered import rank_in_order
 from runnel.operators.quality import redelivery_report as delivery_summary
 from runnel.plans.settings import latest_setting_text
-from runnel.session import utc
+from runnel.session import materialize, utc
 from runnel.sources.tables import read_table, topic_messages
 
 
@@ -66,7 +66,8 @@ def running_token_counts(msgs: DataFrame, conf: str) -> DataFrame:
     ``conf`` is fixed for the run, as read when the job starts.
     """
     toks = msgs.select("partition", "offset", "timestamp", F.posexplode(space_split(F.col("text"))).alias("pos", "word"))
-    toks = toks.withColumn("pos", F.col("pos").cast("int"))
+    # Written once: the rank reads the tokens twice, and they come from a dedupe.
+    toks = materialize(toks.withColumn("pos", F.col("pos").cast("int")))
     ranked = rank_in_order(toks, ["word"], ["timestamp", "partition", "offset", "pos"], "timestamp", out="n")
     message = F.format_string("%s --> %d == %s", F.col("word"), F.col("n"), F.lit(conf))
     return ranked.select("partition", "offset", "pos", "word", "n", message.alias("message"))

@@ -14,7 +14,7 @@ from runnel.functions.time import floor_time, utc_day, utc_text
 from runnel.operators import firing, sketches, windows
 from runnel.operators.ordered import rank_in_order
 from runnel.operators.quality import arrival_lag, copies_per_key, watermark_drops
-from runnel.session import utc
+from runnel.session import materialize, utc
 from runnel.sources.tables import distinct_emissions, read_table
 
 ORDER = ["ts", "event_id"]
@@ -30,15 +30,17 @@ def emissions(spark: SparkSession, tables_dir: str, with_null: bool = False) ->
 
 def lifetime_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every emission, how many times its word has been seen so far (never reset)."""
-    rows = emissions(spark, tables_dir).select("event_id", "ts", "word")
+    # Deduplicated once: the rank reads its input for the rows and again for
+    # the per-bucket counts.
+    rows = materialize(emissions(spark, tables_dir).select("event_id", "ts", "word"))
     ranked = rank_in_order(rows, ["word"], ORDER, "ts", out="n")
     return ranked.select("event_id", "ts", "word", floor_time(F.col("ts"), PANE).alias("window_start"), "n")
 
 
 def accumulating_pane_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every emission, the rows of its word's 5-minute pane up to and including it."""
-    rows = emissions(spark, tables_dir).select(
-        "event_id", "ts", "word", floor_time(F.col("ts"), PANE).alias("window_start")
+    rows = materialize(
+        emissions(spark, tables_dir).select("event_id", "ts", "word", floor_time(F.col("ts"), PANE).alias("window_start"))
     )
     ranked = rank_in_order(rows, ["word", "window_start"], ORDER, "ts", out="pane_count")
     return ranked.select("event_id", "word", "window_start", "pane_count")
@@ -55,7 +57,7 @@ def last_n_pane_sums(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
 
 def range_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word where rows tied on ``ts`` share one value."""
-    rows = emissions(spark, tables_dir).select("event_id", "ts", "word")
+    rows = materialize(emissions(spark, tables_dir).select("event_id", "ts", "word"))
     out = rank_in_order(rows, ["word"], ORDER, "ts", out="total", ties="range")
     return out.select("event_id", "ts", "word", "total")
 
