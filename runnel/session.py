@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,15 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder.
+    """``df`` computed once, written as Parquet under the shared checkpoint folder, and read back.
 
     Used where an input that costs a shuffle to compute (a dedupe, a lookup
     join, a windowed rank) feeds several branches of one plan: the branches
     read the written rows instead of each computing them again, and the
     lineage is cut, so a lost executor recomputes from the written rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
+    # One job writes the rows; reading them back as Parquet keeps column
+    # pruning and filter pushdown for every branch that uses them.
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(app: str = "runnel", partitions: int = 8) -> SparkSession:
