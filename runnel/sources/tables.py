@@ -30,15 +30,14 @@ def distinct_emissions(word_events: DataFrame) -> DataFrame:
 def topic_messages(message_log: DataFrame, topic: str, keep_null: bool = False) -> DataFrame:
     """Messages of one topic, one per ``(partition, offset)``, value decoded as UTF-8.
 
-    Adds ``text`` (the decoded value).  Tombstones (null value) are dropped
-    unless ``keep_null``.
+    Columns: ``topic, partition, offset, timestamp, text`` (the decoded
+    value).  Tombstones (null value) are dropped unless ``keep_null``.
     """
     rows = message_log.where(F.col("topic") == topic)
     if not keep_null:
         rows = rows.where(F.col("value").isNotNull())
-    # Copies of a message are equal rows; decode first so the distinct groups
-    # on plain columns in a hash aggregate.
-    rows = rows.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", F.decode(F.col("value"), "UTF-8").alias("text")
-    )
+    # Copies of a message are equal rows, so a distinct over the columns kept
+    # removes them.  The raw key and value bytes are left out of the shuffle;
+    # the decoded text is all the jobs read.
+    rows = rows.select("topic", "partition", "offset", "timestamp", F.decode(F.col("value"), "UTF-8").alias("text"))
     return rows.distinct()
