@@ -44,6 +44,8 @@ def materialize(df: DataFrame) -> DataFrame:
     join, a windowed rank) feeds several branches of one plan: the branches
     read the written rows instead of each computing them again, and the
     lineage is cut, so a lost executor recomputes from the written rows.
+    The written rows stay under the checkpoint folder, because the returned
+    DataFrame keeps reading them; clearing that folder is left to its owner.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
