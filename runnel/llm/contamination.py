@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.llm.bitset import hashed_bits, held
 from runnel.llm.shingles import range_hashes, scramble
 from runnel.session import materialize
 from runnel.sources.tables import read_table
@@ -16,7 +17,6 @@ from runnel.sources.tables import read_table
 WIDTH = 5  # words in a template window
 SHARE = 0.75  # least share of an item's windows, and of its slots' values, that a document must hold
 LITERALS = 2  # fewest literal words of a window: placeholders alone say nothing
-FILTER_BITS = 1 << 24  # of the bit set that passes a document's windows on to the join
 
 # Units of measure and money that follow a number.
 UNITS = (
@@ -43,16 +43,18 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     digit, inside = _DIGIT[data], _WORD[data]
-    inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]  # 3.5 and 1,000 are one number
+    if digit.any():
+        inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]  # 3.5 and 1,000 are one number
     edges = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     words = range_hashes(_LOWER[data], starts, ends)
     number = digit[starts]
-    unit = np.append(False, number[:-1]) & np.isin(words, _UNIT_HASHES)
-    stops = np.append(0, np.cumsum(_STOP[data]))
-    opens = np.append(True, stops[starts[1:]] > stops[ends[:-1]])
+    unit = np.append(False, number[:-1])
+    unit[unit] = np.isin(words[unit], _UNIT_HASHES)
+    stops = np.searchsorted(np.flatnonzero(_STOP[data]), starts)
+    opens = np.append(True, np.diff(stops) > 0)
     second = data[np.minimum(starts + 1, len(data) - 1)]
     name = _UPPER[data[starts]] & ~_UPPER[second] & (ends - starts > 1) & ~opens
     kind = np.select([number, unit, name], [1, 2, 3], 0).astype(np.uint64)
@@ -77,28 +79,31 @@ def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _windows(key: str, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Template windows of every text; with ``bits``, only those that may be in that set."""
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found, waiting = [], 0
             for id_, text in zip(batch[key], batch.text):
-                hashes, values = template_windows(text)
+                hashes, slots = template_windows(text)
                 if bits is not None:
-                    place = hashes.view(np.uint64) % np.uint64(FILTER_BITS)
-                    held = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    hashes, values = hashes[held], values[held]
+                    known = held(bits, hashes)
+                    hashes, slots = hashes[known], slots[known]
                 if len(hashes):
-                    yield pd.DataFrame({key: id_, "window": hashes, "slots": list(values)})
+                    found.append((np.full(len(hashes), id_), hashes, slots))
+                    waiting += len(hashes)
+                if waiting > 50_000:
+                    yield _table(key, found)
+                    found, waiting = [], 0
+            if found:
+                yield _table(key, found)
 
     return windows
 
 
-def _bit_set(windows: DataFrame) -> np.ndarray:
-    """A bit for every window hash modulo ``FILTER_BITS``: its size is fixed, whatever the benchmark's size."""
-    place = F.expr(f"cast(pmod(cast(conv(hex(window), 16, 10) as decimal(20)), {FILTER_BITS}) as int)")
-    rows = windows.select(place.alias("place")).groupBy((F.col("place") / 8).cast("int").alias("byte"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows.agg(F.bit_or(F.expr("shiftleft(1, place % 8)")).alias("bits")).toLocalIterator():
-        bits[row.byte] = row.bits
-    return bits
+def _table(key: str, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    ids, hashes, slots = zip(*found)
+    return pd.DataFrame({key: np.concatenate(ids), "window": np.concatenate(hashes), "slots": [s for part in slots for s in part]})
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -116,10 +121,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     asked = materialize(items.mapInPandas(_windows("item_id", None), kind.format("item_id")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    held = materialize(texts.mapInPandas(_windows("doc_id", _bit_set(asked)), kind.format("doc_id")))
+    holding = materialize(texts.mapInPandas(_windows("doc_id", hashed_bits(asked, F.col("window"))), kind.format("doc_id")))
 
     # One row per window and slot values on either side, however often a text repeats it.
-    both = held.distinct().join(asked.distinct().withColumnRenamed("slots", "asked"), "window")
+    both = holding.distinct().join(asked.distinct().withColumnRenamed("slots", "asked"), "window")
     wanted = asked.groupBy("item_id").agg(F.countDistinct("window").alias("wanted"))
     found = both.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found")).join(wanted, "item_id")
     found = materialize(found.where(F.col("found") >= SHARE * F.col("wanted")))
