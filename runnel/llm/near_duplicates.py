@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.llm.bitset import hashed_bits, held
 from runnel.llm.components import smallest_reachable
 from runnel.llm.shingles import scramble, shingle_set
 from runnel.session import materialize
@@ -60,12 +61,18 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), 200):  # sets are larger than their texts: few at a time
-            some = batch[i : i + 200]
-            sets = [shingle_set(text, WIDTH).view(np.int64) for text in some.text]
-            yield pd.DataFrame({"node": some.doc_id, "shingles": sets})
+def _full_sets(wanted: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The shingle sets of the documents whose ids may be in the set ``wanted``."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[held(wanted, batch.doc_id.to_numpy(np.int64))]
+            for i in range(0, len(batch), 200):  # sets are larger than their texts: few at a time
+                some = batch[i : i + 200]
+                hashes = [shingle_set(text, WIDTH).view(np.int64) for text in some.text]
+                yield pd.DataFrame({"node": some.doc_id, "size": list(map(len, hashes)), "shingles": hashes})
+
+    return sets
 
 
 def star_candidates(members: DataFrame) -> DataFrame:
@@ -90,15 +97,23 @@ def star_candidates(members: DataFrame) -> DataFrame:
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(texts.mapInPandas(_full_sets, "node long, shingles array<long>"))
-    left, right = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "ab")
-    both = pairs.join(left, "a").join(right, "b")
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+
+    Texts are not shuffled: the sets are made where the texts are read, for the
+    documents of a pair and few others.  Pairs whose sizes alone rule out a
+    link are dropped before the sets are joined.
+    """
+    wanted = hashed_bits(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node"))
+    sets = materialize(docs.mapInPandas(_full_sets(wanted), "node long, size int, shingles array<long>"))
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size")), side)
+    least, most = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    pairs = materialize(pairs.where(100 * least >= PERCENT * most).select("a", "b").distinct())
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return both.where(100 * common >= PERCENT * union).select("a", "b")
+    return pairs.where(100 * common >= PERCENT * union).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets are one node, so copies cost one row each however many there
     are.  Null and wordless texts have no runs and are linked with nothing.
-    Rows that repeat an id stand and fall together.
+    Rows that repeat an id count as one document with the links of all.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(
