@@ -16,10 +16,10 @@ def strict_int(text: Column) -> Column:
     exponents, non-ASCII digits, or a value outside the 32-bit signed range.
     Leading zeros are allowed.
     """
-    trimmed = F.regexp_replace(text, r"^ +| +$", "")
-    parts = F.regexp_extract(trimmed, r"^([+-]?)0*([0-9]+)$", 2)
-    sign = F.regexp_extract(trimmed, r"^([+-]?)0*([0-9]+)$", 1)
-    ok = trimmed.rlike(r"^[+-]?[0-9]+$") & (F.length(parts) <= 10)
+    trimmed = F.regexp_replace(text, r"^ +| +\z", "")
+    parts = F.regexp_extract(trimmed, r"^([+-]?)0*([0-9]+)\z", 2)
+    sign = F.regexp_extract(trimmed, r"^([+-]?)0*([0-9]+)\z", 1)
+    ok = trimmed.rlike(r"^[+-]?[0-9]+\z") & (F.length(parts) <= 10)
     magnitude = F.when(ok, parts.cast("bigint"))
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
     return F.when(signed.between(INT_MIN, INT_MAX), signed.cast("int"))

@@ -47,3 +47,8 @@ def cleaned_tokens(df: DataFrame, value: str, keep: list[str], pos: str = "pos",
     raw = positioned_tokens(df, space_split(F.col(value)), keep, pos, "__raw")
     out = raw.withColumn(token, clean_token(F.col("__raw"))).drop("__raw")
     return out.where(~F.col(token).isin("", "\n"))
+
+
+def utf8_text(value: Column) -> Column:
+    """Bytes as text, each malformed sequence replaced by U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))

@@ -18,10 +18,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Firings of one pane that are made together.
+FIRINGS = 10_000
+
+
+def _quotient(value: Column, divisor: int) -> Column:
+    """64-bit integer division, without passing through a double."""
+    return F.call_function("div", value.cast("bigint"), F.lit(divisor).cast("bigint"))
+
+
 def pane_sizes(rows: DataFrame, ts: str, size: str, keys: Sequence[str]) -> DataFrame:
     """``window_start``, ``window_end``, ``keys`` and ``rows`` for every pane."""
     win = F.window(F.col(ts), size)
@@ -41,21 +50,23 @@ def early_firings(
     ``panes`` has ``keys``, ``window_start`` and ``rows``.
     """
     s = F.col("rows")
-    k = F.floor(s / F.lit(every))
+    k = _quotient(s, every)
     # Sum of every * j for j = 1..k: what the early firings of a pane re-add.
-    early_sum = F.lit(every) * k * (k + F.lit(1)) / F.lit(2)
+    early_sum = every * _quotient(k * (k + 1), 2)
     pane_total = (early_sum + s) if recount else s
-    base = panes.withColumn("__k", k.cast("int")).withColumn("__pane_total", pane_total.cast("bigint"))
+    base = panes.withColumn("__k", k).withColumn("__pane_total", pane_total.cast("bigint"))
     if carry_across_windows:
         w = Window.partitionBy(*keys).orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
         base = base.withColumn("__offset", F.coalesce(F.sum("__pane_total").over(w), F.lit(0)))
     else:
         base = base.withColumn("__offset", F.lit(0).cast("bigint"))
-    early = base.where(F.col("__k") >= 1).select(
-        "*", F.explode(F.sequence(F.lit(1), F.col("__k"))).alias("__j")
-    )
+    # Firings are made in blocks, so a large pane's row does not hold them all at once.
+    blocks = F.sequence(F.lit(0).cast("bigint"), _quotient(F.col("__k") - 1, FIRINGS))
+    early = base.where(F.col("__k") >= 1).select("*", F.explode(blocks).alias("__block"))
+    first = F.col("__block") * FIRINGS + 1
+    early = early.select("*", F.explode(F.sequence(first, F.least(first + FIRINGS - 1, "__k"))).alias("__j")).drop("__block")
     j = F.col("__j")
-    early_total = (F.lit(every) * j * (j + 1) / 2) if recount else (F.lit(every) * j)
+    early_total = every * _quotient(j * (j + 1), 2) if recount else every * j
     early = early.select(
         "*",
         (F.lit(every) * j).cast("bigint").alias("rows_seen"),

@@ -6,9 +6,8 @@
 * ``keyword_rules``/``keyword_matches``/``active_rule_counts``: rules that
   arrive over time and apply from their first arrival on.
 
-Every broadcast here is preceded by a row count of the small side; above
-``BROADCAST_LIMIT`` rows the join falls back to a partitioned plan whose cost
-grows linearly with both inputs.
+Every broadcast here is preceded by a row count of the small side; above a
+limit the join falls back to a partitioned plan with the same result.
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ from runnel.functions.time import floor_time
 #: Largest small side, in rows, that is sent to every task.
 BROADCAST_LIMIT = 100_000
 
+#: Most keywords that are compared with every text one by one.
+RULE_LIMIT = 1_000
+
 
 def versions(history: DataFrame, name_col: str = "name", start_col: str = "valid_from") -> DataFrame:
     """Validity intervals ``[valid_from, valid_to)`` of each name's versions.
@@ -66,11 +68,13 @@ def asof_lookup(
     start_col: str = "valid_from",
     end_col: str = "valid_to",
     start_out: str | None = None,
+    limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Attach the ``value_col`` of the interval holding each row's ``ts``.
 
     ``intervals`` carries ``start_col``/``end_col`` (``end`` null = open).  A
     row before every interval gets null.  ``start_out`` also keeps the start.
+    Up to ``limit`` intervals are broadcast; more are joined by day first.
     """
     small = intervals.select(
         F.col(value_col).alias(out),
@@ -78,7 +82,7 @@ def asof_lookup(
         F.col(end_col).alias("__to"),
     )
     n = small.count()
-    joined = _range_join(rows, small, ts, "__from", "__to", day_bucket=n > BROADCAST_LIMIT)
+    joined = _range_join(rows, small, ts, "__from", "__to", day_bucket=n > limit)
     if start_out:
         joined = joined.withColumnRenamed("__from", start_out)
     else:
@@ -121,31 +125,27 @@ def keyword_rules(events: DataFrame, keyword: str = "keyword", ts: str = "ts", s
     return valid.groupBy(F.col(keyword).alias("keyword")).agg(*aggs)
 
 
-def keyword_matches(rows: DataFrame, text: str, ts: str, rules: DataFrame) -> DataFrame:
+def _substrings(text: Column, length: int) -> Column:
+    """Every run of ``length`` characters of ``text``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.substring(text, start, F.lit(length)))
+
+
+def keyword_matches(rows: DataFrame, text: str, ts: str, rules: DataFrame, limit: int = RULE_LIMIT) -> DataFrame:
     """One row per (row, rule) where the rule's keyword occurs in ``text`` by ``ts``.
 
     Matching is a literal, case-sensitive substring test, and a rule applies
-    from its ``since`` on (a tie applies).  A small rule table is broadcast to
-    every task; a large one is matched by an equi-join on the substrings of
+    from its ``since`` on (a tie applies).  Up to ``limit`` rules are broadcast to
+    every task; more are matched by an equi-join on the substrings of
     each text whose lengths occur among the keywords.
     """
     rules = rules.select("keyword", "since")
     n = rules.count()
-    if n <= BROADCAST_LIMIT:
+    if n <= limit:
         cond = F.col(text).contains(F.col("keyword")) & (F.col("since") <= F.col(ts))
         return rows.join(F.broadcast(rules), cond, "inner")
     lengths = [r[0] for r in rules.select(F.length("keyword")).distinct().collect()]
-    pieces = F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(F.col(text)) - F.lit(k - 1), F.lit(0)).cast("int")),
-                    lambda i, k=k: F.substring(F.col(text), i, k),
-                )
-                for k in lengths
-            ]
-        )
-    )
+    pieces = F.flatten(F.array(*(_substrings(F.col(text), length) for length in lengths)))
     exploded = rows.withColumn("__piece", F.explode(F.array_distinct(pieces)))
     hit = exploded.join(rules, (F.col("__piece") == F.col("keyword")) & (F.col("since") <= F.col(ts)))
     return hit.drop("__piece")

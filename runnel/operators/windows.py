@@ -94,7 +94,8 @@ def trailing_rows(
     before = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(_B)
     gathered = F.flatten(F.collect_list("__tail").over(before.rowsBetween(-(n - 1), -1)))
     carry = tails.select(*keys, _B, gathered.alias("__carry"))
-    joined = d.join(carry, [*keys, _B])
+    # A frame of one row needs no rows from before the bucket, so there are no tails.
+    joined = d.join(carry, [*keys, _B], "left").withColumn("__carry", F.coalesce("__carry", F.array()))
     need = F.lit(n) - F.col("__lcnt")
     have = F.size("__carry")
     part_of_carry = F.slice(F.col("__carry"), F.greatest(have - need + 1, F.lit(1)), F.least(need, have))
@@ -104,14 +105,6 @@ def trailing_rows(
     return out.drop(_B, "__lp", "__lsum", "__lcnt", "__size", "__carry")
 
 
-def step_grid(days: DataFrame, day_start: str, step: str, steps: int) -> DataFrame:
-    """``steps`` step ends per day: day start + step, + 2 steps, ... ."""
-    return days.select(
-        "*",
-        F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("__step"),
-    ).withColumn("step_end", F.col(day_start) + F.expr(f"interval {step}") * F.col("__step"))
-
-
 def window_of(ts: str, size: str, ntz: bool = False) -> Column:
     """Start of the epoch-aligned window of ``size`` holding ``ts``."""
     return floor_time(F.col(ts), size, ntz=ntz)

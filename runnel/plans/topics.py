@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.functions.text import cleaned_tokens, letter_runs, space_split
+from runnel.functions.text import cleaned_tokens, letter_runs, space_split, utf8_text
 from runnel.operators import windows
 from runnel.operators.ordered import rank_in_order
 from runnel.operators.quality import redelivery_report as delivery_summary
@@ -85,7 +85,7 @@ def documents_from_messages(message_log: DataFrame) -> DataFrame:
     doc_id = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     docs = message_log.select(
         doc_id.alias("doc_id"), "topic", "partition", "offset",
-        F.decode(F.col("key"), "UTF-8").alias("key"), F.decode(F.col("value"), "UTF-8").alias("value"),
+        utf8_text(F.col("key")).alias("key"), utf8_text(F.col("value")).alias("value"),
         "timestamp",
     )
     # Redelivered copies are equal rows.

@@ -12,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.functions.text import utf8_text
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a stream reads a stored table, be it one file or a folder of part files.
+
+    It is written as a pattern, because Spark takes a plain path to be a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def distinct_emissions(word_events: DataFrame) -> DataFrame:
     """Word events with redelivered copies (same ``event_id``) kept once.
 
@@ -39,5 +49,5 @@ def topic_messages(message_log: DataFrame, topic: str, keep_null: bool = False)
     # Copies of a message are equal rows, so a distinct over the columns kept
     # removes them.  The raw key and value bytes are left out of the shuffle;
     # the decoded text is all the jobs read.
-    rows = rows.select("topic", "partition", "offset", "timestamp", F.decode(F.col("value"), "UTF-8").alias("text"))
+    rows = rows.select("topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("text"))
     return rows.distinct()

@@ -7,9 +7,8 @@ changes the threshold changes what happens to every row read from then on,
 whatever time the row carries.  This job does that with Structured Streaming:
 
 * The message log is read as a stream of Parquet files.  Redelivered copies
-  of a message (same partition and offset, same log time) are dropped with
-  ``dropDuplicatesWithinWatermark`` on the log time, so the dedup state stays
-  bounded.
+  of a message are left out, and messages that come too late to be told from
+  copies are set aside in a table (``arrivals``).
 * In ``foreachBatch`` the settings store is read again, and each row gets the
   ``threshold`` version current at its processing time, the log time at
   which it was appended and read.  Messages that do not parse go to a
@@ -36,7 +35,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -46,26 +44,17 @@ from pyspark.sql.types import (
 )
 
 from runnel.functions.records import parse_stamped
+from runnel.functions.text import utf8_text
 from runnel.functions.time import floor_time
 from runnel.operators import alerts
 from runnel.operators.ordered import rank_in_order
 from runnel.plans.alerting import ORDER, WINDOW, prior_held_documents
 from runnel.plans.settings import with_setting
 from runnel.session import checkpoint_root, utc
+from runnel.sources.tables import stream_path
+from runnel.streaming.arrivals import admit, message_stream, topic_stream
 from runnel.streaming.versioned import read_all_versions, read_version, write_version
 
-MESSAGE_LOG_SCHEMA = StructType(
-    [
-        StructField("key", BinaryType(), True),
-        StructField("value", BinaryType(), True),
-        StructField("topic", StringType(), True),
-        StructField("partition", IntegerType(), True),
-        StructField("offset", LongType(), True),
-        StructField("timestamp", TimestampType(), True),
-        StructField("timestampType", IntegerType(), True),
-    ]
-)
-
 INDEX_SCHEMA = StructType(
     [
         StructField("source_id", StringType(), True),
@@ -107,21 +96,6 @@ QUARANTINE_SCHEMA = StructType(
     ]
 )
 
-#: How long after a message's log time a redelivered copy is still recognised.
-REDELIVERY_DELAY = "1 hour"
-
-
-def message_stream(spark: SparkSession, source: str, files: str = "message_log*.parquet") -> DataFrame:
-    """Message-log rows landing as Parquet files (names matching ``files``) in ``source``."""
-    return spark.readStream.schema(MESSAGE_LOG_SCHEMA).option("pathGlobFilter", files).parquet(source)
-
-
-def stamped_arrivals(messages: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Distinct messages of topic ``stamped`` of a stream, redelivered copies dropped."""
-    stamped = messages.where(F.col("topic") == "stamped").select("partition", "offset", "timestamp", "value")
-    return stamped.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-
-
 def _paths(state_dir: str) -> dict[str, str]:
     return {name: f"{state_dir}/{name}" for name in ("emitted", "index", "counts", "quarantine")}
 
@@ -150,14 +124,17 @@ def alert_batch(
     """
     spark = batch.sparkSession
     paths = _paths(state_dir)
-    raw = F.decode(F.col("value"), "UTF-8")
+    raw = utf8_text(F.col("value"))
+    whole = F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
     parsed = batch.select(
         "partition",
         "offset",
         F.col("timestamp").alias("processed_at"),
         raw.alias("raw"),
         parse_stamped(raw).alias("p"),
-    ).select("partition", "offset", "processed_at", "raw", "p.word", "p.ts", "p.is_valid")
+        whole.alias("whole"),
+    )
+    parsed = parsed.withColumn("is_valid", F.col("p.is_valid") & F.col("whole")).select("partition", "offset", "processed_at", "raw", "p.word", "p.ts", "is_valid")
     parsed = parsed.persist()
     try:
         bad = parsed.where(~F.col("is_valid")).select(
@@ -226,10 +203,10 @@ def start_live_alert(
     the stored held documents that seed the index on the first batch.  With
     ``available_now`` the query processes what has landed and stops.
     """
-    arrivals = stamped_arrivals(messages)
+    arrivals = topic_stream(messages, "stamped")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(batch, batch_id, state_dir, settings_path, held_path, default)
+        alert_batch(admit(batch, batch_id, state_dir), batch_id, state_dir, settings_path, held_path, default)
 
     writer = arrivals.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
@@ -266,7 +243,7 @@ def live_threshold_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = tables_dir.rstrip("/")
     run = f"{checkpoint_root(spark)}/live-alert-{uuid.uuid4().hex}"
     query = start_live_alert(
-        message_stream(spark, base, "message_log.parquet"),
+        message_stream(spark, stream_path(tables_dir, "message_log")),
         settings_path=f"{base}/settings_history.parquet",
         state_dir=f"{run}/state",
         checkpoint=f"{run}/checkpoint",

@@ -35,6 +35,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from runnel.functions.time import duration_micros, micros
 from runnel.operators.patterns import adjacent_pairs
 from runnel.session import checkpoint_root, utc
+from runnel.sources.tables import stream_path
 from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_version
 
 LOGIN_SCHEMA = StructType(
@@ -68,7 +69,7 @@ DEFAULT_DELAY = "1 hour"
 
 
 def login_stream(
-    spark: SparkSession, source: str, files: str = "login_events*.parquet", files_per_batch: int | None = None
+    spark: SparkSession, source: str, files: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Login attempts landing as Parquet files (names matching ``files``) in ``source``.
 
@@ -189,7 +190,7 @@ def streamed_failed_login_warnings(spark: SparkSession, tables_dir: str) -> Data
     """
     utc(spark)
     run = f"{checkpoint_root(spark)}/login-warnings-{uuid.uuid4().hex}"
-    query = start_login_warnings(login_stream(spark, tables_dir, "login_events.parquet"), f"{run}/state", f"{run}/checkpoint")
+    query = start_login_warnings(login_stream(spark, stream_path(tables_dir, "login_events")), f"{run}/state", f"{run}/checkpoint")
     query.awaitTermination()
     flush_login_warnings(spark, f"{run}/state")
     return read_warnings(spark, f"{run}/state")

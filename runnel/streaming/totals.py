@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from runnel.session import checkpoint_root, utc
+from runnel.sources.tables import stream_path
 from runnel.streaming.versioned import read_version, write_version
 
 WORD_EVENTS_SCHEMA = StructType(
@@ -45,7 +46,7 @@ TOTALS_SCHEMA = StructType(
 )
 
 
-def word_event_stream(spark: SparkSession, source: str, files: str = "word_events*.parquet") -> DataFrame:
+def word_event_stream(spark: SparkSession, source: str, files: str = "*.parquet") -> DataFrame:
     """Word emissions landing as Parquet files (names matching ``files``) in ``source``.
 
     ``source`` is a folder, or a glob such as ``landing/*`` when each delivery
@@ -105,6 +106,6 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     utc(spark)
     run = f"{checkpoint_root(spark)}/word-totals-{uuid.uuid4().hex}"
-    query = start_word_totals(word_event_stream(spark, tables_dir, "word_events.parquet"), f"{run}/table", f"{run}/checkpoint")
+    query = start_word_totals(word_event_stream(spark, stream_path(tables_dir, "word_events")), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return read_word_totals(spark, f"{run}/table")

@@ -10,9 +10,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from runnel.streaming.arrivals import MESSAGE_LOG_SCHEMA, message_stream
 from runnel.streaming.live_alert import (
-    MESSAGE_LOG_SCHEMA,
-    message_stream,
     read_emitted,
     read_index,
     read_quarantine,
