@@ -40,7 +40,7 @@ def schedule(places: list[int]) -> list[list[int]]:
 def whole_places(weights: list[float], period: int) -> list[int]:
     """``period`` places shared out by weight, at least one each, the largest remainders first."""
     spare = period - len(weights)
-    exact = [spare * w / sum(weights) for w in weights]
+    exact = [spare * w / (sum(weights) or 1) for w in weights]
     places = [1 + int(x) for x in exact]
     for i in sorted(range(len(weights)), key=lambda i: int(exact[i]) - exact[i])[: period - sum(places)]:
         places[i] += 1

@@ -41,7 +41,7 @@ def sentence_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     cuts = np.concatenate([np.minimum(starts + n, ends) for n in BEGINNINGS] + [ends])
     slots = range_hashes(data, np.tile(starts, len(BEGINNINGS) + 1), cuts) % np.uint64(SLOTS)
-    return slots.astype(np.int32).reshape(-1, len(starts)).T, np.searchsorted(stops, starts), sentences
+    return slots.astype(np.int32).reshape(len(BEGINNINGS) + 1, len(starts)).T, np.searchsorted(stops, starts), sentences
 
 
 def sentence_chances(weights: np.ndarray, slots: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:

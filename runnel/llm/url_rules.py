@@ -38,7 +38,7 @@ SITE_RULES = (
 
 # Pages without text worth reading: accounts, baskets, sessions and downloads.
 PAGE_RULES = tuple(
-    Rule(word, "block", pattern, (word,), 0)
+    Rule(word, "block", pattern.format(word), (word,), 0)
     for words, pattern in (
         (("login", "signin", "signup", "register", "logout"), r"(?i)/{}(?:[/.?#]|$)"),
         (("cart", "checkout", "basket"), r"(?i)/{}(?:[/.?#]|$)"),
@@ -46,7 +46,6 @@ PAGE_RULES = tuple(
         (("exe", "zip", "iso", "apk", "dmg", "rar"), r"(?i)/[^?#]*\.{}(?:[?#]|$)"),
     )
     for word in words
-    for pattern in (pattern.format(word),)
 )
 
 
