@@ -147,7 +147,7 @@ def test_trees_add_spans_like_the_validated_ones(spark):
     texts = []
     for i in range(600):
         number = f"({rng.randrange(200, 999)}) {rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
-        texts.append(words(rng, 5) + (f" +1 {number} " if i % 20 else f" 1 {number} ") + words(rng, 5) + f" id{rng.randrange(10**11)}x")
+        texts.append(words(rng, 5) + (f" +1 {number} " if i % 20 else f" 01 {number} ") + words(rng, 5) + f" id{rng.randrange(10**11)}x")
     docs = documents(spark, texts)
     rows = personal_data.find_personal_data(docs, personal_data.learn_selector(docs)).collect()
     added = {r.doc_id for r in rows if any(s.kind == 3 for s in r.added)}
