@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.llm.bitset import hashed_bits, held
@@ -70,45 +70,64 @@ def _full_sets(wanted: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterato
             for i in range(0, len(batch), 200):  # sets are larger than their texts: few at a time
                 some = batch[i : i + 200]
                 hashes = [shingle_set(text, WIDTH).view(np.int64) for text in some.text]
-                yield pd.DataFrame({"node": some.doc_id, "size": list(map(len, hashes)), "shingles": hashes})
+                yield pd.DataFrame({"node": some.doc_id, "shingles": hashes})
 
     return sets
 
 
-def star_candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` to compare, from bucket members ``(key, node)``.
+def crowded_buckets(members: DataFrame) -> DataFrame:
+    """The bucket members ``(key, node, n_shingles)`` that are not alone, with the bucket's ``size``."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "key")
+
+
+def _pairs(crowded: DataFrame, centres: DataFrame, wanted: Column) -> DataFrame:
+    """Each centre ``(key, a, a_shingles)`` with the ``wanted`` members of its bucket whose sizes allow a link."""
+    least, most = F.least("a_shingles", "n_shingles"), F.greatest("a_shingles", "n_shingles")
+    pairs = crowded.join(centres, "key").where(wanted & (100 * least >= PERCENT * most))
+    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
 
-    The first ``STARS`` members of a bucket are paired with all others, so the
-    pairs grow with the members and not with their square.  Members that share
-    most bucket places with others come first: in a large group of edited
-    copies that is the text closest to the original, to which all are linked.
-    Nearly all groups fit within the stars and are compared in full.
+def star_candidates(crowded: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` to compare first: ``STARS`` members of each bucket with all its others.
+
+    The pairs grow with the members and not with their square.  Members that
+    share most bucket places with others are the centres: in a large group of
+    edited copies that is the text closest to the original, to which nearly
+    all are linked.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = materialize(members.join(sizes, "key"))
     company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
-    ranked = crowded.select("key", "node").join(company, "node")
+    ranked = crowded.select("key", "node", "n_shingles").join(company, "node")
     # Spark keeps the first rows of each bucket before the shuffle, so a hot bucket is not gathered.
     first = Window.partitionBy("key").orderBy(F.desc("company"), "node")
     centres = ranked.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= STARS)
-    centres = centres.select("key", F.col("node").alias("a"))
-    pairs = crowded.join(centres, "key").where("a <> node")
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    centres = centres.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("a_shingles"))
+    return _pairs(crowded, centres, F.col("a") != F.col("node"))
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+def remaining_candidates(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that the stars left out and that could still join two components.
 
-    Texts are not shuffled: the sets are made where the texts are read, for the
-    documents of a pair and few others.  Pairs whose sizes alone rule out a
-    link are dropped before the sets are joined.
+    ``components`` holds ``(node, component)`` of the links found so far.  A
+    bucket within one component needs nothing more.  In any other, the members
+    outside its largest component become centres: every link between two
+    components has such a member.  Buckets no larger than the stars have been
+    compared in full.
     """
-    wanted = hashed_bits(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node"))
-    sets = materialize(docs.mapInPandas(_full_sets(wanted), "node long, size int, shingles array<long>"))
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size")), side)
-    least, most = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    pairs = materialize(pairs.where(100 * least >= PERCENT * most).select("a", "b").distinct())
+    placed = crowded.where(F.col("size") > STARS + 1).join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    shares = placed.groupBy("key", "component").agg(F.count("*").alias("held"))
+    largest = shares.groupBy("key").agg(
+        F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("parts")
+    )
+    split = placed.join(largest.where("parts > 1"), "key")
+    outside = split.where("component <> largest")
+    outside = outside.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("a_shingles"), F.col("component").alias("a_component"))
+    return _pairs(split, outside, F.col("a_component") != F.col("component"))
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets ``(node, shingles)`` are similar enough."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -116,6 +135,30 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.where(100 * common >= PERCENT * union).select("a", "b")
 
 
+def linked_components(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, component)`` of every linked text, from the bucket members ``(key, node, n_shingles)``.
+
+    Texts are not shuffled: the full sets are made where the texts are read,
+    for the documents of a pair and few others.
+    """
+    crowded = materialize(crowded_buckets(members))
+    pairs = materialize(star_candidates(crowded))
+    wanted = hashed_bits(crowded, F.col("node"))
+    sets = materialize(docs.mapInPandas(_full_sets(wanted), "node long, shingles array<long>"))
+    components = smallest_reachable(materialize(confirmed_links(sets, pairs)))
+    remaining = materialize(remaining_candidates(crowded, components).join(pairs, ["a", "b"], "left_anti"))
+    late = confirmed_links(sets, remaining)
+    for side in "ab":
+        names = components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+        late = late.join(names, side, "left").withColumn(side, F.coalesce(f"{side}_component", side)).drop(f"{side}_component")
+    merged = smallest_reachable(materialize(late))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("final"))
+    # A text whose first link is a late one is its own component until then.
+    single = merged.select(F.col("component").alias("node"), "component").join(components, "node", "left_anti")
+    both = components.unionByName(single).join(merged, "component", "left")
+    return both.select("node", F.coalesce("final", "component").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) grouped by near-equal text.
 
@@ -137,9 +180,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     )
     firsts = sketches.join(classes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    members = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct()
-    pairs = materialize(star_candidates(members))
-    components = smallest_reachable(materialize(confirmed_links(docs, pairs)))
+    members = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), "n_shingles").distinct()
+    components = linked_components(docs, members)
     linked = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     grouped = sketches.drop("bands").join(linked, "digest", "left")
     component = F.coalesce("component", "doc_id")

@@ -35,17 +35,48 @@ def test_near_duplicates_match_all_pairs(spark):
             texts.append(" ".join(copy))
     texts.append(words(rng, 30_000))
 
+    check_groups(spark, texts)
+
+
+def test_near_duplicates_in_groups_that_drift_apart(spark):
+    """Copies of copies: most members of a group are linked to a few others only, and not to its centres."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(6):
+        family = [words(rng, 120).split()]
+        while len(family) < 50:
+            copy = list(rng.choice(family[-12:]))
+            for _ in range(rng.choice((1, 2, 4))):
+                copy[rng.randrange(120)] = words(rng, 1)
+            family.append(copy)
+        texts += [" ".join(t) for t in family]
+    rng.shuffle(texts)
+    check_groups(spark, texts)
+
+
+def test_buckets_of_several_components_are_compared_again(spark):
+    members = [(7, node, 100) for node in range(10)] + [(8, node, 100) for node in range(6)]
+    members += [(9, 20, 100), (9, 21, 100), (7, 30, 10)]  # a small bucket is done, and 10 runs are too few for a link
+    crowded = near_duplicates.crowded_buckets(spark.createDataFrame(members, "key long, node long, n_shingles long"))
+    components = spark.createDataFrame([(node, 0) for node in range(9)], "node long, component long")
+    pairs = near_duplicates.remaining_candidates(crowded, components).collect()
+    assert sorted(map(tuple, pairs)) == [(node, 9) for node in range(9)]
+
+
+def check_groups(spark, texts):
+    """The groups of ``texts`` are those of comparing all pairs."""
+
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and 100 * len(a & b) >= 75 * len(a | b)]
+    group, before = list(range(len(texts))), None
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
     rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))
