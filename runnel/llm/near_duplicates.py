@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.llm.bitset import hashed_bits, held
@@ -21,6 +21,7 @@ PERCENT = 75  # least similarity of two linked documents
 BINS = 128  # of the one permutation; a power of two
 ROWS = 4  # bins in a band: a pair at the least similarity misses all 32 bands 5 times in a million
 STARS = 4  # centres in a bucket
+SLOTS = 1 << 18  # counters that tell common runs from rare ones
 
 # Each bin's own fixed order of all bins, itself first.
 _ORDER = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
@@ -81,13 +82,6 @@ def crowded_buckets(members: DataFrame) -> DataFrame:
     return members.join(sizes, "key")
 
 
-def _pairs(crowded: DataFrame, centres: DataFrame, wanted: Column) -> DataFrame:
-    """Each centre ``(key, a, a_shingles)`` with the ``wanted`` members of its bucket whose sizes allow a link."""
-    least, most = F.least("a_shingles", "n_shingles"), F.greatest("a_shingles", "n_shingles")
-    pairs = crowded.join(centres, "key").where(wanted & (100 * least >= PERCENT * most))
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-
-
 def star_candidates(crowded: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` to compare first: ``STARS`` members of each bucket with all its others.
 
@@ -102,17 +96,50 @@ def star_candidates(crowded: DataFrame) -> DataFrame:
     first = Window.partitionBy("key").orderBy(F.desc("company"), "node")
     centres = ranked.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= STARS)
     centres = centres.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("a_shingles"))
-    return _pairs(crowded, centres, F.col("a") != F.col("node"))
+    least, most = F.least("a_shingles", "n_shingles"), F.greatest("a_shingles", "n_shingles")
+    pairs = crowded.join(centres, "key").where("a <> node").where(100 * least >= PERCENT * most)
+    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
 
+def _rarest_runs(counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The runs of each set among which any similar enough set shares one, rare runs first by ``counts``.
+
+    All but the rarest quarter of a set can be left out: a linked set shares
+    three quarters of it, whatever fixed order the runs are taken in.  ``left``
+    counts the set's runs from this one on.
+    """
 
-def remaining_candidates(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                rarest = np.lexsort((row.shingles, counts[row.shingles % len(counts)]))
+                rarest = rarest[: len(rarest) + (-PERCENT * len(rarest)) // 100 + 1]
+                left = len(row.shingles) - np.arange(len(rarest))
+                yield pd.DataFrame(
+                    {"run": row.shingles[rarest], "left": left, "size": len(row.shingles), "node": row.node, "component": row.component, "outside": row.outside}
+                )
+
+    return runs
+
+
+def _run_counts(sets: DataFrame) -> np.ndarray:
+    """How many of the ``sets`` hold the runs of each of ``SLOTS`` hash values."""
+    slots = sets.select(F.explode("shingles").alias("run")).groupBy(F.pmod("run", F.lit(SLOTS)).cast("int").alias("slot"))
+    counts = np.zeros(SLOTS, np.int64)
+    for row in slots.count().toLocalIterator():  # at most SLOTS rows
+        counts[row.slot] = row["count"]
+    return counts
+
+
+def remaining_candidates(crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` that the stars left out and that could still join two components.
 
     ``components`` holds ``(node, component)`` of the links found so far.  A
-    bucket within one component needs nothing more.  In any other, the members
-    outside its largest component become centres: every link between two
-    components has such a member.  Buckets no larger than the stars have been
-    compared in full.
+    bucket within one component needs nothing more, and one no larger than the
+    stars has been compared in full.  In any other, a link between two
+    components has a member outside the largest.  Such members are paired with
+    those that share one of their rarest runs, which every link does, and not
+    with the whole bucket: texts that only share a common passage stay apart.
     """
     placed = crowded.where(F.col("size") > STARS + 1).join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
@@ -121,9 +148,18 @@ def remaining_candidates(crowded: DataFrame, components: DataFrame) -> DataFrame
         F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("parts")
     )
     split = placed.join(largest.where("parts > 1"), "key")
-    outside = split.where("component <> largest")
-    outside = outside.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("a_shingles"), F.col("component").alias("a_component"))
-    return _pairs(split, outside, F.col("a_component") != F.col("component"))
+    split = split.groupBy("node", "component").agg(F.max(F.col("component") != F.col("largest")).alias("outside"))
+    split = materialize(split.join(sets, "node"))
+    runs = materialize(
+        split.mapInPandas(
+            _rarest_runs(_run_counts(split)), "run long, left long, size long, node long, component long, outside boolean"
+        )
+    )
+    a, b = runs.where("outside").alias("a"), runs.alias("b")
+    # From the first run that two sets share on, each must have enough runs left for a link.
+    enough = (100 + PERCENT) * F.least("a.left", "b.left") >= PERCENT * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.component") != F.col("b.component")) & enough)
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -146,7 +182,7 @@ def linked_components(docs: DataFrame, members: DataFrame) -> DataFrame:
     wanted = hashed_bits(crowded, F.col("node"))
     sets = materialize(docs.mapInPandas(_full_sets(wanted), "node long, shingles array<long>"))
     components = smallest_reachable(materialize(confirmed_links(sets, pairs)))
-    remaining = materialize(remaining_candidates(crowded, components).join(pairs, ["a", "b"], "left_anti"))
+    remaining = materialize(remaining_candidates(crowded, components, sets).join(pairs, ["a", "b"], "left_anti"))
     late = confirmed_links(sets, remaining)
     for side in "ab":
         names = components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))

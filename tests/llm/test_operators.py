@@ -56,11 +56,16 @@ def test_near_duplicates_in_groups_that_drift_apart(spark):
 
 def test_buckets_of_several_components_are_compared_again(spark):
     members = [(7, node, 100) for node in range(10)] + [(8, node, 100) for node in range(6)]
-    members += [(9, 20, 100), (9, 21, 100), (7, 30, 10)]  # a small bucket is done, and 10 runs are too few for a link
+    members += [(9, 20, 100), (9, 21, 100), (7, 30, 10), (7, 31, 100)]  # the first two are alone in a small bucket
     crowded = near_duplicates.crowded_buckets(spark.createDataFrame(members, "key long, node long, n_shingles long"))
     components = spark.createDataFrame([(node, 0) for node in range(9)], "node long, component long")
-    pairs = near_duplicates.remaining_candidates(crowded, components).collect()
-    assert sorted(map(tuple, pairs)) == [(node, 9) for node in range(9)]
+    # Node 9 is close to all of the component, 30 too short, and 31 shares no more than a common passage.
+    runs = [(node, [*range(80), *range(1000 * node, 1000 * node + 20)]) for node in range(1, 10)]
+    runs += [(0, list(range(100))), (30, list(range(10))), (31, [*range(40), *range(31000, 31060)])]
+    near = {9: [*range(80), *range(1000, 1020)]}  # the runs of node 1
+    sets = spark.createDataFrame([(node, near.get(node, held)) for node, held in runs], "node long, shingles array<long>")
+    pairs = set(map(tuple, near_duplicates.remaining_candidates(crowded, components, sets).collect()))
+    assert (1, 9) in pairs and not any(node in pair for pair in pairs for node in (20, 21, 30, 31))
 
 
 def check_groups(spark, texts):
