@@ -60,15 +60,16 @@ def streaming_sql_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(STREAMING_SQL_WORD_COUNT_VIEW_SQL)
 
 
-def running_token_counts(msgs: DataFrame, conf: str) -> DataFrame:
-    """Running count per space-split word, with the formatted output message.
-
-    ``conf`` is fixed for the run, as read when the job starts.
-    """
+def ranked_tokens(msgs: DataFrame) -> DataFrame:
+    """Each space-split word of ``msgs`` with ``n``, how often it has come up to there."""
     toks = msgs.select("partition", "offset", "timestamp", F.posexplode(space_split(F.col("text"))).alias("pos", "word"))
     # Written once: the rank reads the tokens twice, and they come from a dedupe.
     toks = materialize(toks.withColumn("pos", F.col("pos").cast("int")))
-    ranked = rank_in_order(toks, ["word"], ["timestamp", "partition", "offset", "pos"], "timestamp", out="n")
+    return rank_in_order(toks, ["word"], ["timestamp", "partition", "offset", "pos"], "timestamp", out="n")
+
+
+def count_messages(ranked: DataFrame, conf: str) -> DataFrame:
+    """Counted words with the output message of each; ``conf`` is fixed for the run, as read when the job starts."""
     message = F.format_string("%s --> %d == %s", F.col("word"), F.col("n"), F.lit(conf))
     return ranked.select("partition", "offset", "pos", "word", "n", message.alias("message"))
 
@@ -77,7 +78,7 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new running total of a space-split word, as ``word --> n == conf``."""
     msgs = lines_messages(spark, tables_dir)
     conf = latest_setting_text(read_table(spark, tables_dir, "settings_history"), "conf").first()["value"]
-    return running_token_counts(msgs, conf)
+    return count_messages(ranked_tokens(msgs), conf)
 
 
 def documents_from_messages(message_log: DataFrame) -> DataFrame:
