@@ -40,7 +40,7 @@ def keyword_hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and keyword, the number of distinct messages that matched."""
     hits = keyword_watch(spark, tables_dir)
     return hits.groupBy(floor_time(F.col("timestamp"), "1 hour").alias("hour"), "keyword").agg(
-        F.countDistinct("partition", "offset").alias("messages")
+        F.count("*").alias("messages")  # a message and keyword meet in one row
     )
 
 
