@@ -81,22 +81,21 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_messages(ranked_tokens(msgs), conf)
 
 
-def documents_from_messages(message_log: DataFrame) -> DataFrame:
-    """One document per distinct (topic, partition, offset); tombstones kept."""
+def message_documents(message_log: DataFrame) -> DataFrame:
+    """Each row of the log as a document with id ``topic-partition-offset``; copies and tombstones kept."""
     doc_id = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    docs = message_log.select(
+    return message_log.select(
         doc_id.alias("doc_id"), "topic", "partition", "offset",
         utf8_text(F.col("key")).alias("key"), utf8_text(F.col("value")).alias("value"),
         "timestamp",
     )
-    # Redelivered copies are equal rows.
-    return docs.distinct()
 
 
 def topic_to_document_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message as a document with id ``topic-partition-offset``."""
     utc(spark)
-    return documents_from_messages(read_table(spark, tables_dir, "message_log"))
+    # Redelivered copies are equal rows.
+    return message_documents(read_table(spark, tables_dir, "message_log")).distinct()
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:

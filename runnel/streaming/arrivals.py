@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from runnel.functions.time import duration_micros, micros
-from runnel.streaming.versioned import read_all_versions, read_version, write_version
+from runnel.streaming.versioned import read_all_versions, read_version, write_state, write_version
 
 MESSAGE_LOG_SCHEMA = StructType(
     [
@@ -56,7 +56,7 @@ def admit(batch: DataFrame, batch_id: int, state_dir: str, delay: str = DELAY) -
     write_version(rows.where(is_late), f"{state_dir}/late", batch_id)
     fresh = rows.where(~is_late).join(known.select("partition", "offset"), ["partition", "offset"], "left_anti")
     both = known.unionByName(fresh.select(*SEEN_SCHEMA.fieldNames()))
-    write_version(both.where(F.coalesce(F.col("timestamp") >= oldest, F.lit(True))), f"{state_dir}/seen", batch_id)
+    write_state(both.where(F.coalesce(F.col("timestamp") >= oldest, F.lit(True))), f"{state_dir}/seen", batch_id)
     return fresh
 
 

@@ -53,7 +53,7 @@ from runnel.plans.settings import with_setting
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
 from runnel.streaming.arrivals import admit, message_stream, topic_stream
-from runnel.streaming.versioned import read_all_versions, read_version, write_version
+from runnel.streaming.versioned import read_all_versions, read_version, write_state, write_version
 
 INDEX_SCHEMA = StructType(
     [
@@ -175,7 +175,7 @@ def alert_batch(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             write_version(out, paths["emitted"], batch_id)
-            write_version(alerts.still_held(plan).select("source_id", "word", "ts"), paths["index"], batch_id)
+            write_state(alerts.still_held(plan).select("source_id", "word", "ts"), paths["index"], batch_id)
         finally:
             plan.unpersist()
 
@@ -183,7 +183,7 @@ def alert_batch(
         if counts is not None:
             merged = counts.join(batch_counts.withColumnRenamed("n", "now"), ["word", "window_start"], "full")
             batch_counts = merged.select("word", "window_start", F.coalesce(F.col("now"), F.col("n")).alias("n"))
-        write_version(batch_counts, paths["counts"], batch_id)
+        write_state(batch_counts, paths["counts"], batch_id)
     finally:
         parsed.unpersist()
 

@@ -36,7 +36,7 @@ from runnel.functions.time import duration_micros, micros
 from runnel.operators.patterns import adjacent_pairs
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
-from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_version
+from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_state, write_version
 
 LOGIN_SCHEMA = StructType(
     [
@@ -145,9 +145,9 @@ def pair_batch(
 
     write_version(warnings, t["warnings"], batch_id)
     write_version(late, t["late"], batch_id)
-    write_version(waiting, t["pending"], batch_id)
-    write_version(new_last.select(*FIELDS), t["last"], batch_id)
-    write_version(spark.createDataFrame([(max_ts,)], PROGRESS_SCHEMA), t["progress"], batch_id)
+    write_state(waiting, t["pending"], batch_id)
+    write_state(new_last.select(*FIELDS), t["last"], batch_id)
+    write_state(spark.createDataFrame([(max_ts,)], PROGRESS_SCHEMA), t["progress"], batch_id)
     pool.unpersist()
 
 

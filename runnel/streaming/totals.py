@@ -1,10 +1,10 @@
 """Word totals kept in a stored table and merged from a stream, batch by batch.
 
 The stream reads word emissions from a folder of Parquet files as they land.
-Redelivered copies share an ``event_id``; ``dropDuplicates`` on that key keeps
-the ids already seen in the streaming state store, so a copy is counted once
-even when it lands in a later run.  The state lives in the query's checkpoint
-together with the read progress, so a stopped query resumes where it left off.
+Redelivered copies share an ``event_id``; the ids already counted are kept in a
+table beside the totals, so a copy is counted once even when it lands in a
+later run.  The read progress lives in the query's checkpoint, so a stopped
+query resumes where it left off.
 
 Each micro-batch is merged into the stored table in ``foreachBatch``: the
 batch is counted per word (a partial/final hash aggregate), full-outer joined
@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
-from runnel.streaming.versioned import read_version, write_version
+from runnel.streaming.versioned import add_unseen, read_version, write_state
 
 WORD_EVENTS_SCHEMA = StructType(
     [
@@ -78,7 +78,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
             (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("total"),
             F.greatest(F.col("last_ts"), F.col("batch_ts")).alias("last_ts"),
         )
-    write_version(merged, table_dir, batch_id)
+    write_state(merged, table_dir, batch_id)
 
 
 def start_word_totals(
@@ -89,10 +89,12 @@ def start_word_totals(
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running on the default trigger.
     """
-    distinct = events.where(F.col("word").isNotNull()).select("event_id", "ts", "word").dropDuplicates(["event_id"])
-    writer = distinct.writeStream.foreachBatch(lambda b, i: merge_batch(b, i, table_dir)).option(
-        "checkpointLocation", checkpoint
-    )
+    words = events.where(F.col("word").isNotNull()).select("event_id", "ts", "word")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(add_unseen(batch, batch_id, f"{table_dir}-counted", ["event_id"], "event_id"), batch_id, table_dir)
+
+    writer = words.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -5,27 +5,41 @@ after batch ``N`` to ``<table>/version=N`` and reads the newest version older
 than ``N`` when it starts the batch.  A batch that fails and is run again by
 the stream reads the same prior version and overwrites the same folder, so the
 result does not depend on how often a batch was tried.
+
+State is stored with ``write_state``, which keeps the newest two versions.
+``add_unseen`` keeps a table of rows that were each admitted once.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
+from collections import defaultdict
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 VERSION = "version"
 
+_states: defaultdict[str, list[int]] = defaultdict(list)
+
+
+def _folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A folder and the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def stored_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the versions stored under ``table_dir`` (a file listing, no scan)."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
+    """Batch ids of the versions stored under ``table_dir``, from one listing of that folder."""
+    folder, files = _folder(spark, table_dir)
+    if not files.exists(folder):
         return []
-    found = (re.search(rf"/{VERSION}=(\d+)/", f) for f in files)
-    return sorted({int(m.group(1)) for m in found if m})
+    found = (re.fullmatch(rf"{VERSION}=(\d+)", f.getPath().getName()) for f in files.listStatus(folder))
+    return sorted(int(m.group(1)) for m in found if m)
 
 
 def read_version(
@@ -38,9 +52,46 @@ def read_version(
     return spark.read.schema(schema).parquet(f"{table_dir}/{VERSION}={versions[-1]}")
 
 
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store ``df`` as the version of batch ``batch_id``, replacing an earlier try."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/{VERSION}={batch_id}")
+def write_version(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Store ``df`` as the version of batch ``batch_id``, replacing an earlier try, and return the stored rows."""
+    path = f"{table_dir}/{VERSION}={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_state(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """``write_version`` for a table of which only the newest version counts.
+
+    A batch that is tried again reads the version before its own, so older
+    ones are deleted.  Only versions written by this process are.
+    """
+    stored = write_version(df, table_dir, batch_id)
+    written = _states[table_dir]
+    for old in [v for v in written if v < batch_id - 1]:
+        folder, files = _folder(df.sparkSession, f"{table_dir}/{VERSION}={old}")
+        files.delete(folder, True)
+        written.remove(old)
+    if batch_id not in written:
+        written.append(batch_id)
+    return stored
+
+
+def add_unseen(rows: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], number: str) -> DataFrame:
+    """Add to the table those ``rows`` whose ``keys`` no earlier batch had, one of each, and return them.
+
+    The table itself tells copies from new rows, however late they come.
+    ``number``, one of the keys, rises with arrival.  Files hold ranges of it,
+    so a batch reads back only the ranges that it touches.
+    """
+    spark = rows.sparkSession
+    if any(v < batch_id for v in stored_versions(spark, table_dir)):
+        low, high = rows.agg(F.min(number), F.max(number)).first()
+        versioned = StructType(list(rows.schema.fields)).add(VERSION, LongType())
+        stored = spark.read.schema(versioned).parquet(table_dir)
+        stored = stored.where((F.col(VERSION) < batch_id) & F.col(number).between(low, high))
+        rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+    # Ranges of one key keep equal keys together, so the rows are shuffled once.
+    return write_version(rows.repartitionByRange(number).dropDuplicates(list(keys)), table_dir, batch_id)
 
 
 def read_all_versions(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame | None:

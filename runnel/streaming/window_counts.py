@@ -1,8 +1,9 @@
-"""Words of the lines topic counted per five-second window as a stream, each window emitted once."""
+"""Words of the lines topic counted per window as a stream, each window emitted once."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from runnel.functions.text import letter_runs, utf8_text
 from runnel.functions.time import duration_micros, floor_time, micros
 from runnel.operators.windows import window_counts
+from runnel.plans.topics import STREAMING_SQL_WORD_COUNT_VIEW_SQL, stream_view
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
 from runnel.streaming.arrivals import DELAY, SEEN_SCHEMA, admit, message_stream, topic_stream
-from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_version
+from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_state, write_version
 
 SIZE = "5 seconds"
 COUNTS_SCHEMA = StructType(
@@ -32,19 +34,34 @@ def _emit(counts: DataFrame, complete: Column, batch_id: int, state_dir: str) ->
     """Write the complete windows as output and keep the others open."""
     complete = F.coalesce(complete, F.lit(False))
     write_version(counts.where(complete), f"{state_dir}/emitted", batch_id)
-    write_version(counts.where(~complete), f"{state_dir}/open", batch_id)
+    write_state(counts.where(~complete), f"{state_dir}/open", batch_id)
 
 
-def count_batch(batch: DataFrame, batch_id: int, state_dir: str, delay: str = DELAY) -> None:
+def letter_run_counts(messages: DataFrame) -> DataFrame:
+    """Lower-cased ASCII letter runs of ``text`` per word and five-second window."""
+    tokens = messages.select("timestamp", F.explode(letter_runs(F.col("text"))).alias("word"))
+    return window_counts(tokens, "timestamp", SIZE, ["word"])
+
+
+def sql_counts(messages: DataFrame) -> DataFrame:
+    """Cleaned tokens of ``text`` per word and minute, counted in SQL over the view ``word_count``."""
+    stream_view(messages).createOrReplaceTempView("word_count")
+    counts = messages.sparkSession.sql(STREAMING_SQL_WORD_COUNT_VIEW_SQL)
+    end = F.timestamp_micros(micros(F.col("window_start")) + duration_micros("1 minute"))
+    return counts.select("window_start", end.alias("window_end"), "word", F.col("num").alias("count"))
+
+
+def count_batch(
+    batch: DataFrame, batch_id: int, state_dir: str, count: Callable[[DataFrame], DataFrame], delay: str = DELAY
+) -> None:
     """Add one batch of the topic to the open windows, and emit those that ended ``delay`` before the newest message.
 
     A message of an emitted window is later than that, so it is set aside as
     late (``arrivals.read_late``) and no window is emitted twice.
     """
     spark = batch.sparkSession
-    fresh = admit(batch, batch_id, state_dir, delay)
-    tokens = fresh.select("timestamp", F.explode(letter_runs(utf8_text(F.col("value")))).alias("word"))
-    counts = window_counts(tokens, "timestamp", SIZE, ["word"])
+    fresh = admit(batch, batch_id, state_dir, delay).where(F.col("value").isNotNull())
+    counts = count(fresh.withColumn("text", utf8_text(F.col("value"))))
     before = read_version(spark, f"{state_dir}/open", COUNTS_SCHEMA, before=batch_id)
     if before is not None:
         both = counts.unionByName(before)
@@ -54,9 +71,16 @@ def count_batch(batch: DataFrame, batch_id: int, state_dir: str, delay: str = DE
     _emit(counts, F.col("window_end") <= edge, batch_id, state_dir)
 
 
-def start_window_counts(messages: DataFrame, state_dir: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
+def start_window_counts(
+    messages: DataFrame,
+    state_dir: str,
+    checkpoint: str,
+    delay: str = DELAY,
+    count: Callable[[DataFrame], DataFrame] = letter_run_counts,
+) -> StreamingQuery:
     """Count what has landed in ``messages`` (a message-log stream) and stop; a later start goes on from there."""
-    writer = topic_stream(messages, "lines").writeStream.foreachBatch(lambda b, i: count_batch(b, i, state_dir, delay))
+    lines = topic_stream(messages, "lines")
+    writer = lines.writeStream.foreachBatch(lambda b, i: count_batch(b, i, state_dir, count, delay))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -73,20 +97,27 @@ def read_window_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return out if out is not None else spark.createDataFrame([], COUNTS_SCHEMA)
 
 
-def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased ASCII letter runs per word and five-second window, over the whole stored topic.
-
-    State and checkpoint go to a new folder under the session's checkpoint
-    folder.
-    """
+def _count_stored(spark: SparkSession, tables_dir: str, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every window of the whole stored topic; state goes to a new folder under the session's checkpoint folder."""
     utc(spark)
     run = f"{checkpoint_root(spark)}/window-counts-{uuid.uuid4().hex}"
     messages = message_stream(spark, stream_path(tables_dir, "message_log"))
-    start_window_counts(messages, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    start_window_counts(messages, f"{run}/state", f"{run}/checkpoint", count=count).awaitTermination()
     flush_window_counts(spark, f"{run}/state")
     return read_window_counts(spark, f"{run}/state")
 
 
+def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased ASCII letter runs per word and five-second window, over the whole stored topic."""
+    return _count_stored(spark, tables_dir, letter_run_counts)
+
+
+def streaming_sql_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tokens per word and minute, counted in SQL; every row is final, so all are additions."""
+    counts = _count_stored(spark, tables_dir, sql_counts)
+    return counts.select("window_start", "word", F.col("count").alias("num"), F.lit(True).alias("is_add"))
+
+
 def distinct_counts_in_order(counts: DataFrame, outer: str = SIZE) -> DataFrame:
     """Each word's distinct window counts within windows of ``outer``, highest first.
 
