@@ -61,21 +61,21 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, words), np.where(kind > 0, words | np.uint64(1), np.uint64(0))
 
 
-def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the slot values of every run of ``WIDTH`` words; a shorter text is one run.
+def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the slot values and the first word's number of every run of ``WIDTH`` words; a shorter text is one run.
 
     Runs with fewer than ``LITERALS`` literal words are left out.
     """
     words, values = template(text)
     width = min(WIDTH, len(words))
     if not width:
-        return np.zeros(0, np.int64), np.zeros((0, 0), np.int64)
+        return np.zeros(0, np.int64), np.zeros((0, 0), np.int64), np.zeros(0, np.int64)
     runs = np.lib.stride_tricks.sliding_window_view(values, width)
     hashes = np.zeros(len(runs), np.uint64)
     for i in range(width):
         hashes = scramble(hashes * np.uint64(3) + words[i : i + len(runs)])
     telling = (runs == 0).sum(axis=1) >= min(LITERALS, width)
-    return hashes[telling].view(np.int64), runs[telling].view(np.int64)
+    return hashes[telling].view(np.int64), runs[telling].view(np.int64), np.flatnonzero(telling)
 
 
 def _windows(key: str, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -85,12 +85,12 @@ def _windows(key: str, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFra
         for batch in batches:
             found, waiting = [], 0
             for id_, text in zip(batch[key], batch.text):
-                hashes, slots = template_windows(text)
+                hashes, slots, places = template_windows(text)
                 if bits is not None:
                     known = held(bits, hashes)
-                    hashes, slots = hashes[known], slots[known]
+                    hashes, slots, places = hashes[known], slots[known], places[known]
                 if len(hashes):
-                    found.append((np.full(len(hashes), id_), hashes, slots))
+                    found.append((np.full(len(hashes), id_), hashes, slots, places))
                     waiting += len(hashes)
                 if waiting > 50_000:
                     yield _table(key, found)
@@ -101,9 +101,43 @@ def _windows(key: str, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFra
     return windows
 
 
-def _table(key: str, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    ids, hashes, slots = zip(*found)
-    return pd.DataFrame({key: np.concatenate(ids), "window": np.concatenate(hashes), "slots": [s for part in slots for s in part]})
+def _table(key: str, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    ids, hashes, slots, places = zip(*found)
+    columns = {key: np.concatenate(ids), "window": np.concatenate(hashes), "slots": [s for part in slots for s in part]}
+    return pd.DataFrame(columns | {"place": np.concatenate(places)})
+
+
+def _steady(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` under which each value in ``asked`` stands for one value in ``slots``, in at least ``SHARE`` of the places."""
+    slots = rows.select(*keys, F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
+    values = slots.groupBy(*keys, "slot.asked", "slot.slots").agg(F.count("*").alias("n"))
+    values = values.withColumn("n", F.when(F.col("asked") != 0, F.col("n")).otherwise(0))
+    each = values.groupBy(*keys, "asked").agg(F.max("n").alias("best"), F.sum("n").alias("n"))
+    return each.groupBy(*keys).agg(F.sum("best").alias("best"), F.sum("n").alias("n")).where(F.col("best") >= SHARE * F.col("n")).select(*keys)
+
+
+def _aligned(pairs: DataFrame, asked: DataFrame, holding: DataFrame) -> DataFrame:
+    """The ``pairs`` of document and item in which one stretch of the document holds the item with steady values.
+
+    Windows belong to one stretch if they are shifted alike against the item.
+    Names of more or fewer words move what follows, so shifts are also taken
+    together in ranges of 4, 16, ... words up to the item's length, each
+    laid out twice, half a range apart.
+    """
+    keys = ["doc_id", "item_id", "stretch"]
+    sizes = asked.groupBy("item_id").agg(F.count("*").alias("size"))
+    wanted = pairs.join(asked.withColumnsRenamed({"slots": "asked", "place": "at"}), "item_id").join(sizes, "item_id")
+    shift = F.col("place") - F.col("at")
+    scales = F.sequence(F.lit(0), F.floor(F.log2("size") / 2).cast("int"))
+    ranges = lambda scale: F.transform(
+        F.array(F.lit(0), F.lit(0.5)),
+        lambda half: F.struct(scale.alias("scale"), half.alias("half"), F.floor(shift / F.pow(F.lit(4.0), scale) + half).alias("at")),
+    )
+    rows = wanted.join(holding, ["doc_id", "window"]).withColumn("stretch", F.explode(F.flatten(F.transform(scales, ranges))))
+    # Few words of the document may fit many places of an item that repeats itself, so both sides are counted.
+    held = F.least(F.size(F.collect_set("at")), F.size(F.collect_set("place")))
+    whole = rows.groupBy(*keys).agg(held.alias("held"), F.first("size").alias("size")).where(F.col("held") >= SHARE * F.col("size"))
+    return _steady(rows.join(whole.select(*keys), keys, "left_semi"), keys).select("doc_id", "item_id").distinct()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -111,40 +145,43 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Both texts are split into template windows, in which placeholders stand
     for numbers, names and units.  A document contains an item if it holds at
-    least three quarters of the item's distinct windows, and each value in the
-    item's slots was replaced by one other value throughout, in at least three
-    quarters of the places.  ``changed`` tells whether any value was replaced.
+    least three quarters of the item's distinct windows, and also one of these:
+
+    - three quarters of them with the item's own values;
+    - each value in the item's slots replaced by one other value throughout the
+      document, in at least three quarters of the places;
+    - the same within one stretch of the document that holds three quarters of
+      the item, whatever values the item's frame has elsewhere.
+
+    ``changed`` tells whether a window is held with other values only.
 
     Null and wordless texts contain nothing and are contained nowhere.
     """
-    kind = "{} long, window long, slots array<long>"
+    kind = "{} long, window long, slots array<long>, place long"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     asked = materialize(items.mapInPandas(_windows("item_id", None), kind.format("item_id")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     holding = materialize(texts.mapInPandas(_windows("doc_id", hashed_bits(asked, F.col("window"))), kind.format("doc_id")))
 
     # One row per window and slot values on either side, however often a text repeats it.
-    both = holding.distinct().join(asked.distinct().withColumnRenamed("slots", "asked"), "window")
-    wanted = asked.groupBy("item_id").agg(F.countDistinct("window").alias("wanted"))
+    valued = asked.select("item_id", "window", F.col("slots").alias("asked")).distinct()
+    both = holding.drop("place").distinct().join(valued, "window")
+    wanted = valued.groupBy("item_id").agg(F.countDistinct("window").alias("wanted"), F.count("*").alias("valued"))
     found = both.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found")).join(wanted, "item_id")
     found = materialize(found.where(F.col("found") >= SHARE * F.col("wanted")))
 
-    slots = both.join(found, ["doc_id", "item_id"], "left_semi").select(
-        "doc_id", "item_id", F.explode(F.arrays_zip("asked", "slots")).alias("slot")
-    )
     pair = ["doc_id", "item_id"]
-    values = slots.where("slot.asked <> 0").groupBy(*pair, "slot.asked", "slot.slots").agg(F.count("*").alias("n"))
-    values = values.withColumn("other", F.when(F.col("asked") != F.col("slots"), F.col("n")).otherwise(0))
-    each = values.groupBy(*pair, "asked").agg(F.max("n").alias("best"), F.sum("n").alias("n"), F.max_by("other", "n").alias("other"))
-    steady = each.groupBy(*pair).agg(
-        (F.sum("best") / F.sum("n")).alias("steady"), (F.max("other") > 0).alias("changed")
-    )
+    rows = materialize(both.join(found, pair, "left_semi"))
+    equal = rows.groupBy(*pair, "window", "asked").agg(F.max(F.col("asked") == F.col("slots")).alias("equal"))
+    equal = equal.groupBy(*pair).agg(F.count_if("equal").alias("equal"), (~F.min("equal")).alias("changed"))
+    steady = _steady(rows, pair).withColumn("steady", F.lit(True))
+    known = found.join(equal, pair).join(steady, pair, "left")
+    known = materialize(known.withColumn("held", F.col("steady").isNotNull() | (F.col("equal") >= SHARE * F.col("valued"))))
+    further = _aligned(known.where(~F.col("held")).select(*pair), asked, holding)
     return (
-        found.join(steady, pair, "left")
-        .where(F.coalesce("steady", F.lit(1.0)) >= SHARE)
-        .select(
-            *pair, (F.col("found") / F.col("wanted")).alias("share"), F.coalesce("changed", F.lit(False)).alias("changed")
-        )
+        known.where("held")
+        .unionByName(known.where(~F.col("held")).join(further, pair, "left_semi"))
+        .select(*pair, (F.col("found") / F.col("wanted")).alias("share"), "changed")
     )
 
 

@@ -144,6 +144,18 @@ def test_contamination_finds_changed_values_and_spares_others(spark):
     assert found == {(0, 0): False, (1, 0): True}
 
 
+def test_contamination_is_found_beside_variants_and_in_repeated_frames(spark):
+    tom = "Tom has 12 apples and gives 3 kg to his friend Anna in the old town"
+    bob = "Now Bob has 15 apples and gives 7 lb to his friend Mary in the old town, he says."
+    sue = "Now Sue has 18 apples and gives 9 lb to his friend Mary Ann in the old town, he says."
+    flour = "3 cups of flour and 5 cups of flour and 8 cups of flour and 9 cups of flour"
+    benchmark = spark.createDataFrame([(0, tom), (1, flour)], "item_id long, text string")
+    other = flour.translate(str.maketrans("3589", "4267"))
+    texts = [f"{tom}. {bob}", f"{bob} {sue}", f"Take {flour}.", f"Take {other}.", "Take 4 cups of flour and 2 cups of flour and 6 cups of flour."]
+    found = {(r.doc_id, r.item_id): r.changed for r in contamination.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): False, (1, 0): True, (2, 1): False, (3, 1): True}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
