@@ -1,9 +1,8 @@
-"""Interleaves sources to target weights: blocks with release times and deadlines, earliest deadline first."""
+"""Interleaves sources to target weights: a tree shares out the places, two branches at a time."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,89 +10,87 @@ from pyspark.sql import functions as F
 from runnel.sources.tables import read_table
 
 BLOCK = 1 << 20  # bytes of a block, about
-PERIOD = 1000  # places after which the schedule repeats; a weight is a multiple of 1 / PERIOD
 EXPONENT = 0.7  # a source's target weight is its share of all bytes to this power
+BROADCAST = 10_000  # most sources whose ways are sent to every executor, 1 kB each at most
+UNITS = 1 << 31  # the weights as whole numbers add up to about this, so that places are computed exactly
 
 
-def schedule(places: list[int]) -> list[list[int]]:
-    """Where each source's blocks stand in one period, given how many of its places each source gets.
+def share_out(weights: list[float]) -> list[list[tuple[int, int, int]]]:
+    """Each source's way up a Huffman tree over the weights: at each step its branch's weight, both branches' weight, and 1 for the first branch.
 
-    Block k of a source with weight w is released at k / w and due at
-    (k + 1) / w.  At every place the released block with the earliest deadline
-    runs, so no source is ever a whole block ahead of or behind its weight.
+    Of the first M places of a branching, the first branch with a share r gets
+    r * M, rounded, and the other one the rest.  A branch's lag is thus at most
+    1/2 and r times the lag above it.  In this tree a branch that divides again
+    has r <= 2/3, so its lag stays under 3/2, and no source is ever two blocks
+    ahead of or behind its weight, however long the mixture.
     """
-    period = sum(places)
-    waiting = [(0, i) for i, n in enumerate(places) if n]
-    ready: list[tuple[int, int]] = []
-    order: list[list[int]] = [[] for _ in places]
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            i = heappop(waiting)[1]
-            heappush(ready, (-(-(len(order[i]) + 1) * period // places[i]), i))
-        i = heappop(ready)[1]
-        order[i].append(now)
-        if len(order[i]) < places[i]:
-            heappush(waiting, (len(order[i]) * period // places[i], i))
-    return order
-
-
-def whole_places(weights: list[float], period: int) -> list[int]:
-    """``period`` places shared out by weight, at least one each, the largest remainders first."""
-    spare = period - len(weights)
-    exact = [spare * w / (sum(weights) or 1) for w in weights]
-    places = [1 + int(x) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: int(exact[i]) - exact[i])[: period - sum(places)]:
-        places[i] += 1
-    return places
-
-
-def interleave(docs: DataFrame, block: int = BLOCK, period: int = PERIOD, exponent: float = EXPONENT) -> DataFrame:
+    total = sum(weights) or 1
+    heap = [(max(1, round(w / total * UNITS)), i) for i, w in enumerate(weights)]
+    heapify(heap)
+    above: dict[int, tuple[int, tuple[int, int, int]]] = {}
+    for node in range(len(weights), 2 * len(weights) - 1):
+        (small, i), (large, j) = heappop(heap), heappop(heap)
+        above[i], above[j] = (node, (small, small + large, 1)), (node, (large, small + large, 0))
+        heappush(heap, (small + large, node))
+    ways = []
+    for node in range(len(weights)):
+        way = []
+        while node in above:
+            node, step = above[node]
+            way.append(step)
+        ways.append(way)
+    return ways
+
+
+def place(way: list[tuple[int, int, int]], run: int) -> int:
+    """The place in the mixture, from 0, of a source's block number ``run``."""
+    for part, whole, first in way:
+        run = ((2 * run + 1) * whole - first) // (2 * part)
+    return run
+
+
+def runs_before(way: list[tuple[int, int, int]], end: int) -> int:
+    """How many of the first ``end`` places a source gets."""
+    for part, whole, first in reversed(way):
+        taken = part if first else whole - part
+        share = (2 * taken * end + whole) // (2 * whole)
+        end = share if first else end - share
+    return end
+
+
+def interleave(docs: DataFrame, block: int = BLOCK, exponent: float = EXPONENT) -> DataFrame:
     """``docs`` with ``epoch`` and ``position``: the place of the row's block in the mixture.
 
     Sorted by ``position``, any stretch of the result holds every ``source`` at
-    its target weight, to within one block.  A source's rows are dealt to
-    blocks of about ``block`` bytes by a hash.  No row is left out: the mixture
-    ends when every block has run once, and by then the blocks of sources with
-    a weight above their size have run again, in a later ``epoch``.
-
-    At most ``period`` / 2 sources can weigh 2 / ``period`` or more; those are
-    scheduled one by one, and all smaller ones share the blocks of a common
-    stream.  Null counts as a source.
+    its target weight, to within a few blocks however long it is; see
+    ``share_out``.  A source's rows are dealt to blocks of about ``block`` bytes
+    by a hash; a source smaller than that is one block, which comes more often
+    instead.  No row is left out: the mixture ends when every block has run
+    once, and by then the blocks of sources with a weight above their size have
+    run again, in a later ``epoch``.
+
+    Every source has its own weight, also the smallest.  Null counts as a source.
+    The driver holds one row for each source.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    sizes = docs.groupBy("source").agg(F.sum(size).alias("bytes"))
-    sizes = sizes.withColumn("weight", F.pow(F.col("bytes").cast("double"), F.lit(exponent)))
-    total = sizes.agg(F.sum("weight")).first()[0] or 0.0
-    large = F.col("weight") >= 2 * total / period
-    named = sizes.where(large).orderBy("source").collect()
-    rest = sizes.where(~large).agg(F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).first()
-    streams = [(row.bytes, row.weight) for row in named] + [(rest.bytes or 1, rest.weight or 0.0)]
-
-    places = whole_places([weight for _, weight in streams], period)
-    order = schedule(places)
-    blocks = [max(1, round(size / block)) for size, _ in streams]
-    # The last stream may be empty; it does not prolong the mixture then.
-    last = [(n - 1) // p * period + o[(n - 1) % p] for n, p, o in zip(blocks, places, order)]
-    end = 1 + max(last[: None if rest.weight else -1], default=0)
-    runs = [end // period * p + bisect_left(o, end % period) for p, o in zip(places, order)]
-
-    plan = spark.createDataFrame(
-        list(zip(range(len(streams)), blocks, runs, order)), "_stream int, _blocks long, _runs long, _order array<int>"
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("bytes")).orderBy("source").collect()
+    blocks = [max(1, round(row.bytes / block)) for row in sizes]
+    # Blocks differ in bytes, so a source's share of the places is its weight over the size of its blocks.
+    ways = share_out([row.bytes**exponent * n / row.bytes for row, n in zip(sizes, blocks)])
+    end = 1 + max((place(way, n - 1) for way, n in zip(ways, blocks)), default=0)
+    plan = docs.sparkSession.createDataFrame(
+        [(row.source, n, runs_before(way, end), way) for row, n, way in zip(sizes, blocks, ways)],
+        "_source string, _blocks long, _runs long, _way array<struct<part:long,whole:long,first:long>>",
     )
-    names = spark.createDataFrame([(row.source, i) for i, row in enumerate(named)], "_source string, _stream int")
-    known = docs.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    known = known.withColumn("_stream", F.coalesce("_stream", F.lit(len(named)))).join(F.broadcast(plan), "_stream")
+    plan = F.broadcast(plan) if len(sizes) <= BROADCAST else plan
+    known = docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
     first = F.pmod(F.xxhash64("doc_id"), F.col("_blocks"))
-    # The largest stream's last block can fall just outside its runs by a rounded weight; it still runs once.
-    run = F.explode(F.sequence(first, F.greatest(first, F.col("_runs") - 1), F.col("_blocks")))
-    n = F.size("_order")
-    place = F.floor(F.col("_run") / n) * period + F.get("_order", (F.col("_run") % n).cast("int"))
+    known = known.withColumn("_run", F.explode(F.sequence(first, F.col("_runs") - 1, F.col("_blocks"))))
+    up = lambda run, step: F.call_function("div", (2 * run + 1) * step["whole"] - step["first"], 2 * step["part"])
     return (
-        known.withColumn("_run", run)
-        .withColumn("epoch", F.floor(F.col("_run") / F.col("_blocks")).cast("int"))
-        .withColumn("position", place.cast("long"))
-        .drop("_stream", "_blocks", "_runs", "_order", "_run")
+        known.withColumn("epoch", F.floor(F.col("_run") / F.col("_blocks")).cast("int"))
+        .withColumn("position", F.aggregate("_way", F.col("_run"), up))
+        .drop("_source", "_blocks", "_runs", "_way", "_run")
     )
 
 

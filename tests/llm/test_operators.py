@@ -250,18 +250,24 @@ def test_chats_keep_the_longest_snapshots_and_can_be_read_back(spark):
     assert sorted(map(tuple, back.collect())) == sorted((role or "unknown", text or "") for role, text in talk)
 
 
-def test_no_source_is_a_block_off_its_weight():
-    for places in ([1, 1, 8], [500, 300, 150, 49, 1], [3, 3, 3, 1], [1], [7, 0, 5]):
-        order, period = mixture.schedule(places), sum(places)
-        assert sorted(sum(order, [])) == list(range(period))
-        for at in range(period + 1):
-            assert all(abs(sum(p < at for p in own) - at * n / period) < 1 for own, n in zip(order, places))
+@pytest.mark.parametrize("weights", [[0.33] + [0.67 / 19] * 19, [0.7**i for i in range(30)], [1.0] + [1e-4] * 3000, [1, 1, 8], [1.0]])
+def test_sources_keep_their_exact_weights_over_many_blocks(weights):
+    ways, end = mixture.share_out(weights), 50_000
+    taken = set()
+    for way, weight in zip(ways, weights):
+        places = [mixture.place(way, run) for run in range(mixture.runs_before(way, end))]
+        assert places == sorted(places) and mixture.place(way, len(places)) >= end
+        taken.update(places)
+        rate = weight / sum(weights)
+        assert all(abs(run - at * rate) < 2 and abs(run + 1 - (at + 1) * rate) < 2 for run, at in enumerate(places))
+        assert abs(len(places) - end * rate) < 2
+    assert taken == set(range(end))
 
 
 def test_mixture_holds_every_document_and_follows_the_weights(spark):
     texts = [None, ""] + ["word " * 40] * 1500
     docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") % 10 == 0, "small").otherwise("large"))
-    rows = mixture.interleave(docs, block=2000, period=100).collect()
+    rows = mixture.interleave(docs, block=2000).collect()
     assert {r.doc_id for r in rows if r.epoch == 0} == set(range(len(texts)))
     ratio = len({r.position for r in rows if r.source == "small"}) / len({r.position for r in rows})
     assert abs(ratio - 1 / (1 + 9**0.7)) < 0.03
