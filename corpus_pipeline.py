@@ -43,14 +43,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """The documents in the order of the mixture, so that files written from it hold the sources at their weights.
 
     Documents of sources that weigh more than their size come again in later
-    blocks; none is left out.
+    blocks; none is left out.  ``position`` is the place in the mixture.
     """
-    return interleave(docs).orderBy("position", "doc_id").select(docs.columns)
+    return interleave(docs).orderBy("position", "doc_id").select(*docs.columns, "position")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with their ``shard`` and ``slot``, near ones in source, language and length together."""
-    return curve_shards(docs, ("source", "lang", "n_chars"))
+    """The documents with their ``shard`` and ``slot``, near ones in language and length together.
+
+    Each shard draws on all sources, and its slots keep the order of the mixture.
+    """
+    return curve_shards(docs, ("lang", "n_chars"), order=("position",)).drop("position")
 
 
 STAGES = [

@@ -59,7 +59,26 @@ def _numbers(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
     return [(text(d) if kinds[d] == "string" else F.col(d)).cast("double") for d in dimensions]
 
 
-def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, shards: int = SHARDS) -> DataFrame:
+def _ranked(docs: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
+    """``docs`` with ``_rank``, the row's gapless place in that order from 0, and the number of rows.
+
+    Rows are numbered where they lie, and only each partition's row count is added up.
+    """
+    sorted_rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)  # the partition's number; the rest counts its rows from 0
+    counts = sorted(rows.groupBy(part.alias("part")).count().collect())
+    total, before = 0, []
+    for row in counts:  # one row for each partition
+        before += [F.lit(row.part), F.lit(total)]
+        total += row["count"]
+    rank = F.create_map(*before)[part] + F.col("_place").bitwiseAND((1 << 33) - 1) if before else F.lit(0)
+    return rows.withColumn("_rank", rank.cast("long")).drop("_place"), total
+
+
+def curve_shards(
+    docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, shards: int = SHARDS, order: tuple[str, ...] = ()
+) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, the row's gapless place in it.
 
     Dimensions are cut at their quantiles, rows are sorted by their cell's place
@@ -68,9 +87,8 @@ def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, shar
     lets readers skip files by any of them.  Null values fall in the first
     cell.  With fewer rows than shards the last shards are empty.
 
-    Rows are range-partitioned, also within a cell, so a hot cell is spread;
-    they are numbered where they lie, and only each partition's row count is
-    added up.
+    The slots of a shard follow the curve, or the columns ``order`` if given.
+    Rows are range-partitioned, also within a cell, so a hot cell is spread.
     """
     numbers = _numbers(docs, dimensions)
     parts = 1 << BITS
@@ -80,23 +98,16 @@ def curve_shards(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, shar
     below = lambda x, i: F.size(F.filter(F.get(ends, i), lambda cut: cut < F.coalesce(x, F.lit(float("-inf")))))
     cells = F.transform(F.array(*numbers), below)
     placed = docs.withColumn("_curve", hilbert_index(cells, len(dimensions), BITS))
-    sorted_rows = placed.repartitionByRange("_curve", "doc_id").sortWithinPartitions("_curve", "doc_id")
-    rows = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
-
-    part = F.shiftright("_place", 33)  # the partition's number; the rest counts its rows from 0
-    counts = sorted(rows.groupBy(part.alias("part")).count().collect())
-    total, before = 0, []
-    for row in counts:  # one row for each partition
-        before += [F.lit(row.part), F.lit(total)]
-        total += row["count"]
+    rows, total = _ranked(placed, ["_curve", "doc_id"])
     small, more = divmod(total, shards)
-    rank = F.create_map(*before)[part] + F.col("_place").bitwiseAND((1 << 33) - 1) if before else F.lit(0)
     edge = more * (small + 1)  # the first shards hold one row more
     late = F.lit(more) + F.floor((F.col("_rank") - edge) / max(small, 1))
     shard = F.when(F.col("_rank") < edge, F.floor(F.col("_rank") / (small + 1))).otherwise(late)
     start = F.col("shard") * small + F.least("shard", F.lit(more))
-    ranked = rows.withColumn("_rank", rank.cast("long")).withColumn("shard", shard.cast("int"))
-    return ranked.withColumn("slot", (F.col("_rank") - start).cast("long")).drop("_curve", "_place", "_rank")
+    ranked = rows.withColumn("shard", shard.cast("int")).drop("_curve")
+    if order:
+        ranked, _ = _ranked(ranked.drop("_rank"), ["shard", *order, "doc_id"])
+    return ranked.withColumn("slot", (F.col("_rank") - start).cast("long")).drop("_rank")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runnel.llm import chat, contamination, curve_shards, mixture, near_duplicates, personal_data, quality, top_k, toxicity, url_rules
 
 DOC = "doc_id long, text string, source string, lang string, n_chars long, component string, vector int"
@@ -273,6 +274,25 @@ def test_mixture_holds_every_document_and_follows_the_weights(spark):
     assert abs(ratio - 1 / (1 + 9**0.7)) < 0.03
 
 
+def test_final_slots_hold_the_sources_at_their_weights(spark):
+    number = F.pmod(F.xxhash64("id"), F.lit(1000))
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.lit("word "), (3000 + number).cast("int")).alias("text"),
+        F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"),
+        F.lit("en").alias("lang"),
+        (5 * (3000 + number)).alias("n_chars"),
+    )
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    rows = corpus_pipeline.shard(spark, mixed, "").select("doc_id", "source", "shard", "slot").collect()
+    assert {r.doc_id for r in rows} == set(range(4000))
+    weight = 1 / (1 + 9**0.7)
+    for shard in range(16):
+        own = [r.source == "small" for r in sorted((r for r in rows if r.shard == shard), key=lambda r: r.slot)]
+        half = len(own) // 2
+        assert all(abs(sum(part) / len(part) - weight) < 0.1 for part in (own[:half], own[half:]))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
