@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from runnel.llm.labels import held_out, training_texts
 from runnel.llm.shingles import range_hashes
+from runnel.session import materialize
 from runnel.sources.tables import read_table
 
 PER_CLASS = 2000  # most documents of each label to learn from
-SENTENCES = 100  # most sentences of one document to learn from: one run, chosen by hash
+SENTENCES = 100  # most sentences of one clean document to learn from: one run, chosen by its id
+TOXIC_BYTES = 10_000_000  # toxic texts to learn from, about; they are read whole, and beyond this fewer of them
 SLOTS = 1 << 18  # hashed word features
 THRESHOLD = 0.5  # least score of a document predicted toxic
 BEGINNINGS = (4, 5, 6, 7, 8, 10, 12)  # bytes of a word's beginning that are features beside the whole word
@@ -94,9 +96,9 @@ def _training_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
             slots, sentence, ends = sentence_features(row.text)
+            # A toxic text is kept whole: a run of it may hold no toxic sentence.
             first = SENTENCES * (int(row.doc_id) % -(-len(ends) // SENTENCES)) if row.y == 0 else 0
-            # A toxic text is kept whole when it fits: a run of it may hold no toxic sentence.
-            near = (sentence >= first) & (sentence < first + SENTENCES)
+            near = (sentence >= first) & (sentence < first + (SENTENCES if row.y == 0 else len(ends) + 1))
             yield pd.DataFrame(
                 {
                     "slots": [slots[near].tobytes()],
@@ -107,8 +109,15 @@ def _training_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Word weights fitted on a bounded sample: ``PER_CLASS`` documents a label, ``SENTENCES`` sentences each."""
-    sample = training_texts(docs, labels, "toxic", PER_CLASS)
+    """Word weights fitted on a bounded sample of ``PER_CLASS`` documents a label.
+
+    Of clean documents ``SENTENCES`` sentences are read.  Toxic ones are read
+    whole; if they exceed ``TOXIC_BYTES`` together, some are left out by a hash.
+    """
+    sample = materialize(training_texts(docs, labels, "toxic", PER_CLASS))
+    size = sample.where("y = 1").agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    chance = F.pmod(F.xxhash64(F.lit("toxic"), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    sample = sample.where((F.col("y") == 0) | (chance < TOXIC_BYTES / size))
     rows = sample.mapInPandas(_training_rows, "slots binary, sentence binary, y int").collect()
     width = len(BEGINNINGS) + 1
     return fit_sentences(

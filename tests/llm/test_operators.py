@@ -114,6 +114,21 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
             assert "snorkbag" in r.text.encode()[r.toxicity.worst_start : r.toxicity.worst_end].decode()
 
 
+def test_toxicity_is_learnt_from_the_ends_of_long_texts(spark):
+    rng = random.Random(8)
+    texts, labels = [], []
+    for i in range(400):
+        sentences = [words(rng, 4) for _ in range(150)]
+        if i % 2:  # invented insult
+            sentences[rng.randrange(110, 150)] += " you utter snorkbag"
+        texts.append(". ".join(sentences))
+        labels.append((i, i % 2))
+    docs = documents(spark, texts)
+    weights = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    rows = toxicity.score_toxicity(docs, weights).where(quality.held_out(F.col("doc_id"))).collect()
+    assert sum((r.toxicity.score >= 0.5) == r.doc_id % 2 for r in rows) >= 0.95 * len(rows)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(1)
     vectors = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(700)]
