@@ -11,6 +11,7 @@ per-bucket table:
 * ``fill_from_marker``: the nearest non-null value at or before (or after)
   each row, the as-of "last marker" of the key.
 * ``previous_row``: the key's previous row, as a struct.
+* ``numbered``: gapless numbers over a whole table in a sort order.
 
 The per-bucket table has one row per non-empty ``(key, bucket)``, built by a
 grouped aggregate that Spark combines inside each task before its shuffle;
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.time import bucket_index
+from runnel.session import materialize
 
 #: Default bucket width.  Small enough that a hot key's rows in one bucket fit
 #: one task at very large scale; the per-bucket table stays far smaller than
@@ -174,3 +176,22 @@ def running_max_before(
     per_bucket = per_bucket.select(_B, F.max("__bmax").over(earlier).alias("__carry"))
     joined = d.join(per_bucket, [_B])
     return joined.withColumn(out, F.greatest(F.col("__local"), F.col("__carry"))).drop(_B, "__local", "__carry")
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], out: str = "place") -> DataFrame:
+    """``df`` with ``out``: each row's place, from 0 and without gaps, in ``order``.
+
+    Rows are range-partitioned and numbered where they lie; only the row counts
+    of the partitions, one row each, are added up in order and sent to every
+    task.  The sorted rows are written once, so a lost executor cannot number
+    them differently.  Rows equal in ``order`` follow each other in any order.
+    """
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = materialize(rows.withColumn("__id", F.monotonically_increasing_id()))
+    part = F.shiftright("__id", 33)  # the partition's number; the other bits count its rows
+    counts = rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = _by_key([]).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"))
+    placed = rows.join(F.broadcast(starts), part == F.col("__part"))
+    place = F.col("__start") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(out, place.cast("bigint")).drop("__id", "__part", "__start")

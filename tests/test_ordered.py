@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from runnel.operators.ordered import fill_from_marker, previous_row, rank_in_order
+from runnel.operators.ordered import fill_from_marker, numbered, previous_row, rank_in_order
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,11 @@ def test_previous_row_is_the_row_just_before(spark, rows):
     want = expected(rows.toPandas())
     got = by_seq(previous_row(rows, ["key"], ["ts", "seq"], "ts", ["seq"], out="p").select("seq", F.col("p.seq").alias("p")), "p")
     assert got == {s: (None if pd.isna(v) else int(v)) for s, v in zip(want["seq"], want["prev_seq"])}
+
+
+def test_rows_are_numbered_without_gaps_over_a_hot_value(spark):
+    rows = [(7 if i % 3 else i, i) for i in range(900)]
+    got = numbered(spark.createDataFrame(rows, "a int, b int").repartition(5), ["a", "b"]).collect()
+    assert [(r.a, r.b) for r in sorted(got, key=lambda r: r.place)] == sorted(rows)
+    assert sorted(r.place for r in got) == list(range(900))
+    assert numbered(spark.createDataFrame([], "a int"), ["a"]).collect() == []
