@@ -29,7 +29,7 @@ PIECES = "piece_bpe_32k.model"
 # How byte-level tokenizers split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO = 300_000  # windows remembered by a task before it starts afresh
+MEMO = 50_000  # windows remembered by a task; common ones come early
 BROADCAST = 1_000_000  # most id pairs, of 16 bytes each, sent to every task
 
 
@@ -78,80 +78,60 @@ def pieces(path: str) -> Vocabulary:
     return _vocabulary(lambda text: model.encode(text, num_threads=1), tokens)
 
 
-def align_window(a: list[int], b: list[int], left: Vocabulary, right: Vocabulary) -> tuple[str, list[tuple[int, int]]]:
-    """The groups of a window, as ``a1,a2|b1;a3|b2``, and its links: all pairs of ids whose bytes overlap."""
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = left.sizes[a[0]], right.sizes[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        together = end_a == end_b
-        if together:
-            groups.append(",".join(map(str, a[first_i : i + 1])) + "|" + ",".join(map(str, b[first_j : j + 1])))
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return ";".join(groups), links
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        if step_a:
-            i += 1
-            end_a += left.sizes[a[i]]
-        if step_b:
-            j += 1
-            end_b += right.sizes[b[j]]
-
-
 class Aligner:
-    """Aligns texts one after the other and remembers the windows it has met."""
+    """Aligns texts one after the other and remembers the groups of each window it has met."""
 
     def __init__(self, left: Vocabulary, right: Vocabulary) -> None:
         self.left, self.right = left, right
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[str] = []
-        self.links: list[np.ndarray] = []
-
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """The number of the window with these ids."""
-        number = self.known.get(key)
-        if number is None:
-            a, b = (np.frombuffer(ids, np.int32).tolist() for ids in key)
-            text, links = align_window(a, b, self.left, self.right)
-            number = self.known[key] = len(self.texts)
-            self.texts.append(text)
-            self.links.append(np.array([x << 32 | y for x, y in links], np.int64))
-        return number
+        self.known: dict[bytes, str] = {}
+        self.signed = [f"{i}{sign}" for i in range(max(len(left.tokens), len(right.tokens))) for sign in ",|;"]
 
     def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """Token counts of both, groups, links, the digest of the groups, and each linked id pair with its number of links."""
+        """Token counts of both, groups, links, the digest of the groups, and each linked id pair with its number of links.
+
+        A group is written ``a1,a2|b1``, and groups are joined by ``;``.
+        """
         nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
         if not text:
             return nothing
-        a, b = self.left.encode(text), self.right.encode(text)
-        whole = b" " + text.encode()
-        if b"".join([self.left.tokens[i] for i in a]) != whole or b"".join([self.right.tokens[i] for i in b]) != whole:
+        whole, a, b = b" " + text.encode(), self.left.encode(text), self.right.encode(text)
+        # Byte-level tokens give back their text by their nature.
+        if b"".join(map(self.right.tokens.__getitem__, b)) != whole:
             return nothing
-        if len(self.texts) > MEMO:
-            self.forget()
-        a, b = np.array(a, np.int32), np.array(b, np.int32)
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         ends_a, ends_b = self.left.sizes[a].cumsum(), self.right.sizes[b].cumsum()
-        at = np.searchsorted(ends_b, ends_a)
-        shared = ends_b[at] == ends_a  # both cover the whole text, so there is a later end or an equal one
-        after_a, after_b = np.flatnonzero(shared) + 1, at[shared] + 1
+        # Each token's partner at its end: the other side's token that ends there or later.
+        at_b, at_a = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
+        shared, alone = ends_b[at_b] == ends_a, ends_a[at_a] != ends_b
+        pairs = np.concatenate([a << 32 | b[at_b], a[at_a[alone]] << 32 | b[alone]])
+        after_a, after_b = np.flatnonzero(shared) + 1, at_b[shared] + 1
+        groups = sha256("".join(self.windows(a, b, after_a, after_b))[:-1].encode()).hexdigest()
+        return len(a), len(b), len(after_a), len(pairs), groups, *np.unique(pairs, return_counts=True)
+
+    def windows(self, a: np.ndarray, b: np.ndarray, after_a: np.ndarray, after_b: np.ndarray) -> list[str]:
+        """The groups of each window, each with a ``;`` behind it.
+
+        ``after_a`` and ``after_b`` follow the tokens with which both sides end together.
+        """
         anchored = self.left.spaced[a[after_a[:-1]]] & self.right.spaced[b[after_b[:-1]]]
-        cuts_a, cuts_b = (np.concatenate([[0], after[:-1][anchored], after[-1:]]) * 4 for after in (after_a, after_b))
-        bytes_a, bytes_b, cuts_a, cuts_b = a.tobytes(), b.tobytes(), cuts_a.tolist(), cuts_b.tolist()
-        windows = [
-            self.window((bytes_a[i:j], bytes_b[k:m])) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        ]
-        groups = sha256(";".join([self.texts[w] for w in windows]).encode()).hexdigest()
-        each, times = np.unique(windows, return_counts=True)
-        links = [self.links[w] for w in each]
-        pairs, where = np.unique(np.concatenate(links), return_inverse=True)
-        times = np.bincount(where, np.repeat(times, [len(x) for x in links])).astype(np.int64)
-        n_groups = len(after_a)
-        return len(a), len(b), n_groups, len(a) + len(b) - n_groups, groups, pairs, times
+        last = np.append(np.flatnonzero(anchored), len(after_a) - 1)  # each window's last group
+        cuts = [0, *(4 * (after_a[last] + after_b[last])).tolist()]
+        # Group by group, each id with the sign that follows it.  A window is known by these.
+        signed_a, signed_b = 3 * a, 3 * b
+        signed_a[after_a - 1] += 1
+        signed_b[after_b - 1] += 2
+        signed = np.insert(signed_a, np.repeat(after_a, np.diff(after_b, prepend=0)), signed_b)
+        keys = signed.astype(np.int32).tobytes()
+        keys = list(map(keys.__getitem__, map(slice, cuts, cuts[1:])))
+        found = list(map(self.known.get, keys))
+        new = [at for at, groups in enumerate(found) if groups is None]
+        if new:
+            signed, room = signed.tolist(), len(self.known) < MEMO
+            for at in new:
+                found[at] = "".join([self.signed[i] for i in signed[cuts[at] // 4 : cuts[at + 1] // 4]])
+            if room:
+                self.known.update((keys[at], found[at]) for at in new)
+        return found
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]

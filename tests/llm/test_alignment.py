@@ -68,13 +68,13 @@ def test_links_match_all_overlapping_pairs(spark, broadcast):
     assert [tuple(r)[1:] for r in got] == brute_force(texts)
 
 
-def test_forgetting_windows_changes_nothing(monkeypatch):
+def test_windows_beyond_those_remembered_are_aligned_alike(monkeypatch):
     sides = alignment.byte_level(f"{FOLDER}/{alignment.BYTE_LEVEL}"), alignment.pieces(f"{FOLDER}/{alignment.PIECES}")
-    keeps, forgets = alignment.Aligner(*sides), alignment.Aligner(*sides)
+    keeps, works_anew = alignment.Aligner(*sides), alignment.Aligner(*sides)
     want = [keeps.align(t) for t in TEXTS]
     monkeypatch.setattr(alignment, "MEMO", 0)
     for text, kept in zip(TEXTS, want):
-        assert all((x == y) if isinstance(x, (int, str)) else x.tolist() == y.tolist() for x, y in zip(forgets.align(text), kept))
+        assert all((x == y) if isinstance(x, (int, str)) else x.tolist() == y.tolist() for x, y in zip(works_anew.align(text), kept))
 
 
 def test_an_empty_table_has_no_alignment(spark):
