@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runnel.functions.time import floor_time
+from runnel.operators.ordered import fill_from_marker, rank_in_order
+from runnel.session import materialize
 
 #: Largest small side, in rows, that is sent to every task.
 BROADCAST_LIMIT = 100_000
@@ -35,28 +36,20 @@ def versions(history: DataFrame, name_col: str = "name", start_col: str = "valid
     return distinct.withColumn("valid_to", F.lead(start_col).over(nxt))
 
 
-def _range_join(rows: DataFrame, intervals: DataFrame, ts: str, start: str, end: str, day_bucket: bool) -> DataFrame:
-    t = F.col(ts)
-    cond = (F.col(start) <= t) & (F.col(end).isNull() | (t < F.col(end)))
-    if not day_bucket:
-        return rows.join(F.broadcast(intervals), cond, "left")
-    # Large interval tables: index intervals by the UTC days they cover and
-    # join on the day first, then apply the range condition.
-    bounds = rows.agg(F.max(ts).alias("hi")).first()
-    hi = bounds["hi"]
-    covered = intervals.withColumn(
-        "__day",
-        F.explode(
-            F.sequence(
-                floor_time(F.col(start), "1 day"),
-                floor_time(F.coalesce(F.col(end), F.lit(hi)), "1 day"),
-                F.expr("interval 1 day"),
-            )
-        ),
-    )
-    keyed = rows.withColumn("__day", floor_time(t, "1 day"))
-    hit = keyed.join(covered, (keyed["__day"] == covered["__day"]) & cond, "left")
-    return hit.drop("__day")
+def _merged(rows: DataFrame, intervals: DataFrame, ts: str) -> DataFrame:
+    """``rows`` with the fields of the last interval that starts at or before ``ts``, if it has not ended.
+
+    Intervals and rows are put into one time order, in which each interval is
+    carried forward, so neither side is sent whole to any task.
+    """
+    first = F.lit("0001-01-01").cast("timestamp")  # a row without a time comes before all intervals
+    starts = intervals.select(F.col("__from").alias("__t"), F.struct(*intervals.columns).alias("__version"))
+    both = rows.withColumn("__t", F.coalesce(F.col(ts), first)).withColumn("__row", F.lit(True))
+    both = materialize(both.unionByName(starts, allowMissingColumns=True))
+    found = fill_from_marker(both, [], ["__t", F.col("__row").isNotNull()], "__t", F.col("__version"), "__held").where("__row")
+    holds = F.col("__held.__to").isNull() | (F.col(ts) < F.col("__held.__to"))
+    fields = [F.when(holds, F.col(f"__held.{name}")).alias(name) for name in intervals.columns]
+    return found.select(*rows.columns, *fields)
 
 
 def asof_lookup(
@@ -72,17 +65,22 @@ def asof_lookup(
 ) -> DataFrame:
     """Attach the ``value_col`` of the interval holding each row's ``ts``.
 
-    ``intervals`` carries ``start_col``/``end_col`` (``end`` null = open).  A
-    row before every interval gets null.  ``start_out`` also keeps the start.
-    Up to ``limit`` intervals are broadcast; more are joined by day first.
+    ``intervals`` do not overlap and carry ``start_col``/``end_col`` (``end`` null =
+    open).  A row before every interval gets null.  ``start_out`` also keeps the
+    start.  Up to ``limit`` intervals are broadcast; more are merged with the
+    rows in time order.
     """
-    small = intervals.select(
+    steps = intervals.select(
         F.col(value_col).alias(out),
         F.col(start_col).alias("__from"),
         F.col(end_col).alias("__to"),
     )
-    n = small.count()
-    joined = _range_join(rows, small, ts, "__from", "__to", day_bucket=n > limit)
+    if steps.count() <= limit:
+        t = F.col(ts)
+        holds = (F.col("__from") <= t) & (F.col("__to").isNull() | (t < F.col("__to")))
+        joined = rows.join(F.broadcast(steps), holds, "left")
+    else:
+        joined = _merged(rows, steps, ts)
     if start_out:
         joined = joined.withColumnRenamed("__from", start_out)
     else:
@@ -151,18 +149,22 @@ def keyword_matches(rows: DataFrame, text: str, ts: str, rules: DataFrame, limit
     return hit.drop("__piece")
 
 
-def active_rule_counts(rows: DataFrame, ts: str, rules: DataFrame, out: str = "active_rules") -> DataFrame:
+def active_rule_counts(rows: DataFrame, ts: str, rules: DataFrame, out: str = "active_rules", limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Add ``out``: how many rules have ``since`` at or before each row's ``ts``.
 
     The rules' arrival times become a step function (count from each distinct
     ``since`` to the next), looked up as of each row; zero before the first.
+    Up to ``limit`` rules are added up in one task.
     """
-    steps = rules.groupBy("since").agg(F.count(F.lit(1)).alias("__new"))
-    w = Window.orderBy("since")
-    steps = steps.select(
-        F.col("since").alias("valid_from"),
-        F.lead("since").over(w).alias("valid_to"),
-        F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__active"),
-    )
-    joined = asof_lookup(rows, steps, ts, "__active", out)
+    if rules.count() <= limit:
+        w = Window.orderBy("since")
+        steps = rules.groupBy("since").agg(F.count(F.lit(1)).alias("__new")).select(
+            F.col("since").alias("valid_from"),
+            F.lead("since").over(w).alias("valid_to"),
+            F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__active"),
+        )
+    else:
+        ranked = rank_in_order(materialize(rules.select("since")), [], ["since"], "since", out="__active", ties="range")
+        steps = ranked.select(F.col("since").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), "__active").distinct()
+    joined = asof_lookup(rows, materialize(steps), ts, "__active", out, limit=limit)
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))

@@ -16,7 +16,9 @@ per-bucket table:
 The per-bucket table has one row per non-empty ``(key, bucket)``, built by a
 grouped aggregate that Spark combines inside each task before its shuffle;
 its window over the key is the only serial part, and it holds one row per
-bucket, not per event.  The window over ``(key, bucket)`` and the join back
+bucket, not per event.  Without a key even that is split: what comes before a
+bucket is added up within its stretch of ``STRETCH`` buckets and then over
+the earlier stretches.  The window over ``(key, bucket)`` and the join back
 use the same hash partitioning, so the event rows are shuffled once.  The
 input is read twice (once for the rows, once for the per-bucket table), so a
 caller whose input is expensive to compute materialises it first
@@ -41,6 +43,9 @@ from runnel.session import materialize
 #: the events.
 DEFAULT_BUCKET = "1 second"
 
+#: Buckets of the whole table that one task carries over; about a day of the default ones.
+STRETCH = 86_400
+
 _B = "__bucket"
 
 
@@ -71,6 +76,29 @@ def _sort_key(cols: Sequence[str | Column]) -> Column:
     return F.struct(*fields)
 
 
+def _before_bucket(
+    buckets: DataFrame, keys: Sequence[str], value: str, out: str, kind: str, descending: bool = False
+) -> DataFrame:
+    """Per bucket, ``out``: the ``sum``, ``max`` or ``last`` non-null ``value`` of the key's earlier buckets."""
+    order = (lambda c: F.col(c).desc()) if descending else F.col
+    combine = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}[kind]
+
+    def earlier(column: str, partition: Sequence[str], by: str) -> Column:
+        w = (Window.partitionBy(*partition) if partition else _by_key([])).orderBy(order(by))
+        return combine(column).over(w.rowsBetween(Window.unboundedPreceding, -1))
+
+    if keys:
+        return buckets.select(*keys, _B, earlier(value, keys, _B).alias(out))
+    split = buckets.withColumn("__stretch", F.floor(F.col(_B) / STRETCH))
+    near = split.select(_B, "__stretch", earlier(value, ["__stretch"], _B).alias("__near"))
+    marked = F.when(F.col(value).isNotNull(), F.col(_B))
+    edge = (F.min_by if descending else F.max_by)(value, marked) if kind == "last" else combine(value)
+    stretches = split.groupBy("__stretch").agg(edge.alias("__edge"))
+    far = stretches.select("__stretch", earlier("__edge", [], "__stretch").alias("__far"))
+    both = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "max": F.greatest, "last": F.coalesce}[kind]
+    return near.join(far, "__stretch").select(_B, both(F.col("__near"), F.col("__far")).alias(out))
+
+
 def rank_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -99,10 +127,9 @@ def rank_in_order(
         raise ValueError("ties must be 'rows' or 'range'")
     d = d.withColumn("__local", local)
     per_bucket = _with_bucket(df.select(*keys, ts), ts, bucket).groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__rows"))
-    earlier = _by_key(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, _B, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
-    joined = d.join(per_bucket, [*keys, _B])
-    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("bigint")).drop(_B, "__local", "__before")
+    joined = d.join(_before_bucket(per_bucket, keys, "__rows", "__before", "sum"), [*keys, _B])
+    rank = F.coalesce(F.col("__before"), F.lit(0)) + F.col("__local")
+    return joined.withColumn(out, rank.cast("bigint")).drop(_B, "__local", "__before")
 
 
 def fill_from_marker(
@@ -138,10 +165,7 @@ def fill_from_marker(
     edge = F.min_by("__v", position) if descending else F.max_by("__v", position)
     marked = _with_bucket(df, ts, bucket).withColumn("__v", value)
     per_bucket = marked.groupBy(*keys, _B).agg(edge.alias("__edge"))
-    bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
-    earlier = _by_key(keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, _B, F.last("__edge", ignorenulls=True).over(earlier).alias("__carry"))
-    joined = d.join(per_bucket, [*keys, _B])
+    joined = d.join(_before_bucket(per_bucket, keys, "__edge", "__carry", "last", descending), [*keys, _B])
     return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop(_B, "__v", "__local", "__carry")
 
 

@@ -34,12 +34,23 @@ def test_keywords_match_alike_above_and_below_the_limit(spark):
 
 
 def test_versions_are_looked_up_alike_above_and_below_the_limit(spark):
-    rows = spark.createDataFrame([(i, at(i * 40_000)) for i in range(-1, 9)], "id int, ts timestamp")
-    history = spark.createDataFrame([("a", at(0)), ("b", at(90_000)), ("c", at(250_000))], "value string, valid_from timestamp")
+    """Also with versions of later days than all rows, before all rows, at a row's own time, and a row without a time."""
+    times = [at(i * 40_000) for i in range(-1, 9)] + [at(90_000), None]
+    rows = spark.createDataFrame(list(enumerate(times, -1)), "id int, ts timestamp")
+    starts = [("a", at(0)), ("b", at(90_000)), ("c", at(250_000)), ("d", at(9_000_000)), ("e", at(9_500_000))]
+    history = spark.createDataFrame(starts, "value string, valid_from timestamp")
     steps = lookups.versions(history.withColumn("name", F.lit("x")))
-    few, many = (lookups.asof_lookup(rows, steps, "ts", "value", "now", limit=n).select("id", "now") for n in (9, 0))
+    few, many = (lookups.asof_lookup(rows, steps, "ts", "value", "now", start_out="since", limit=n) for n in (9, 0))
     assert rows_of(few) == rows_of(many)
-    assert dict(few.collect())[-1] is None and dict(few.collect())[3] == "b"
+    found = {r.id: r.now for r in many.collect()}
+    assert found[-1] is None and found[3] == found[9] == "b" and found[10] is None
+
+
+def test_active_rules_are_counted_alike_above_and_below_the_limit(spark):
+    rows = spark.createDataFrame([(i, at(i * 10)) for i in range(-1, 6)], "id int, ts timestamp")
+    rules = spark.createDataFrame([(at(s),) for s in (0, 0, 15, 20, 900_000)], "since timestamp")
+    few, many = (lookups.active_rule_counts(rows, "ts", rules, limit=n).select("id", "active_rules") for n in (9, 0))
+    assert rows_of(few) == rows_of(many) == [(-1, 0), (0, 2), (1, 2), (2, 4), (3, 4), (4, 4), (5, 4)]
 
 
 def test_firings_of_small_and_very_large_panes(spark):

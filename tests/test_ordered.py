@@ -75,3 +75,18 @@ def test_rows_are_numbered_without_gaps_over_a_hot_value(spark):
     assert [(r.a, r.b) for r in sorted(got, key=lambda r: r.place)] == sorted(rows)
     assert sorted(r.place for r in got) == list(range(900))
     assert numbered(spark.createDataFrame([], "a int"), ["a"]).collect() == []
+
+
+def test_values_are_carried_over_many_days_without_a_key(spark):
+    """Gaps of days between rows, so that the carry crosses stretches of buckets in both directions."""
+    start = dt.datetime(2024, 1, 1)
+    data = [(start + dt.timedelta(hours=31 * (i // 2)), i, i if i % 9 == 4 else None) for i in range(60)]
+    rows = spark.createDataFrame(data, "ts timestamp, seq long, marker long")
+    last = fill_from_marker(rows, [], ["ts", "seq"], "ts", F.col("marker"), "last")
+    ranked = rank_in_order(rows, [], ["ts", "seq"], "ts").select("seq", "n")
+    both = fill_from_marker(last, [], ["ts", "seq"], "ts", F.col("marker"), "following", "next").join(ranked, "seq")
+    marks = [i for i in range(60) if i % 9 == 4]
+    for r in both.collect():
+        assert r.n == r.seq + 1
+        assert r["last"] == max((m for m in marks if m <= r.seq), default=None)
+        assert r.following == min((m for m in marks if m >= r.seq), default=None)
