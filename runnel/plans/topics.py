@@ -60,12 +60,13 @@ def streaming_sql_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(STREAMING_SQL_WORD_COUNT_VIEW_SQL)
 
 
-def ranked_tokens(msgs: DataFrame) -> DataFrame:
-    """Each space-split word of ``msgs`` with ``n``, how often it has come up to there."""
+WORD_ORDER = ["timestamp", "partition", "offset", "pos"]
+
+
+def space_words(msgs: DataFrame) -> DataFrame:
+    """Each space-split word of ``msgs`` with its place."""
     toks = msgs.select("partition", "offset", "timestamp", F.posexplode(space_split(F.col("text"))).alias("pos", "word"))
-    # Written once: the rank reads the tokens twice, and they come from a dedupe.
-    toks = materialize(toks.withColumn("pos", F.col("pos").cast("int")))
-    return rank_in_order(toks, ["word"], ["timestamp", "partition", "offset", "pos"], "timestamp", out="n")
+    return toks.withColumn("pos", F.col("pos").cast("int"))
 
 
 def count_messages(ranked: DataFrame, conf: str) -> DataFrame:
@@ -78,7 +79,9 @@ def topic_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new running total of a space-split word, as ``word --> n == conf``."""
     msgs = lines_messages(spark, tables_dir)
     conf = latest_setting_text(read_table(spark, tables_dir, "settings_history"), "conf").first()["value"]
-    return count_messages(ranked_tokens(msgs), conf)
+    # Written once: the rank reads the words twice, and they come from a dedupe.
+    words = materialize(space_words(msgs))
+    return count_messages(rank_in_order(words, ["word"], WORD_ORDER, "timestamp", out="n"), conf)
 
 
 def message_documents(message_log: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Messages admitted once each, with late ones set aside instead of lost."""
+"""The message log as a stream, and its messages admitted once each, however late they come."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from runnel.functions.time import duration_micros, micros
-from runnel.streaming.versioned import read_all_versions, read_version, write_state, write_version
+from runnel.streaming.versioned import add_unseen
 
 MESSAGE_LOG_SCHEMA = StructType(
     [
@@ -22,11 +21,6 @@ MESSAGE_LOG_SCHEMA = StructType(
 )
 
 FIELDS = ["partition", "offset", "timestamp", "value"]
-ARRIVAL_SCHEMA = StructType([f for name in FIELDS for f in MESSAGE_LOG_SCHEMA.fields if f.name == name])
-SEEN_SCHEMA = StructType(ARRIVAL_SCHEMA.fields[:3])
-
-#: How far behind the newest message one may be and still count.
-DELAY = "1 hour"
 
 
 def message_stream(spark: SparkSession, source: str, files: str = "*.parquet") -> DataFrame:
@@ -39,28 +33,10 @@ def topic_stream(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic).select(*FIELDS)
 
 
-def admit(batch: DataFrame, batch_id: int, state_dir: str, delay: str = DELAY) -> DataFrame:
+def admit(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     """The batch's messages that no batch has had yet, one for each partition and offset.
 
-    The positions of the last ``delay`` are kept in a table to recognise
-    copies.  A message from before that time may be a copy of a forgotten one:
-    it goes to the ``late`` table, which ``read_late`` returns, and nowhere else.
+    They are stored under ``state_dir``, and that table tells copies from new
+    messages, so none is left out for coming late.
     """
-    spark = batch.sparkSession
-    rows = batch.select(*FIELDS).dropDuplicates(["partition", "offset"])
-    seen = read_version(spark, f"{state_dir}/seen", SEEN_SCHEMA, before=batch_id)
-    known = seen if seen is not None else spark.createDataFrame([], SEEN_SCHEMA)
-    newest = known.agg(F.max(micros(F.col("timestamp")))).first()[0]
-    oldest = F.timestamp_micros(F.lit(newest).cast("bigint") - duration_micros(delay))
-    is_late = F.coalesce(F.col("timestamp") < oldest, F.lit(False))
-    write_version(rows.where(is_late), f"{state_dir}/late", batch_id)
-    fresh = rows.where(~is_late).join(known.select("partition", "offset"), ["partition", "offset"], "left_anti")
-    both = known.unionByName(fresh.select(*SEEN_SCHEMA.fieldNames()))
-    write_state(both.where(F.coalesce(F.col("timestamp") >= oldest, F.lit(True))), f"{state_dir}/seen", batch_id)
-    return fresh
-
-
-def read_late(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Messages set aside because they came more than the delay behind the newest one."""
-    out = read_all_versions(spark, f"{state_dir}/late", ARRIVAL_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], ARRIVAL_SCHEMA)
+    return add_unseen(batch.select(*FIELDS), batch_id, f"{state_dir}/messages", ["partition", "offset"], "offset")

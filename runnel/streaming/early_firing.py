@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from runnel.functions.time import duration_micros, floor_time, micros
 from runnel.operators.firing import early_firings
 from runnel.operators.ordered import running_max_before
-from runnel.session import checkpoint_root, materialize, utc
+from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
 from runnel.streaming.totals import word_event_stream
 from runnel.streaming.versioned import (
@@ -72,7 +72,8 @@ def fire_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     start = floor_time(F.col("ts"), SIZE)
     timed = running_max_before(fresh, "event_id", "ts", "newest").withColumn("window_start", start)
     timed = timed.withColumn("window_end", F.timestamp_micros(micros(start) + duration_micros(SIZE)))
-    timed = materialize(timed.withColumn("is_late", _closed(F.greatest("newest", before))))
+    timed = timed.withColumn("is_late", _closed(F.greatest("newest", before)))
+    timed = write_state(timed, f"{state_dir}/timed", batch_id)
     write_version(timed.where("is_late").select(*LATE_SCHEMA.fieldNames()), f"{state_dir}/late", batch_id)
     newest = timed.select(F.greatest(F.max("ts"), before).alias("newest"))
     newest = write_state(newest, f"{state_dir}/newest", batch_id).first()["newest"]
@@ -83,7 +84,7 @@ def fire_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     if held is not None:
         panes = panes.unionByName(held.select(*WINDOW, F.col("total").alias("rows"), F.col("total").alias("fired")))
         panes = panes.groupBy(*WINDOW).agg(F.sum("rows").alias("rows"), F.sum("fired").alias("fired"))
-    panes = materialize(panes)
+    panes = write_state(panes, f"{state_dir}/panes", batch_id)
     closed = _closed(F.lit(newest).cast("timestamp"))
     firings = early_firings(panes, ["word"], EVERY).where(F.when(F.col("is_final"), closed).otherwise(F.col("total") > F.col("fired")))
     write_version(firings.select(*FIRING_SCHEMA.fieldNames()), f"{state_dir}/firings", batch_id)

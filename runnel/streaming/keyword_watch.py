@@ -11,10 +11,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from runnel.functions.text import utf8_text
 from runnel.operators.lookups import keyword_matches, keyword_rules
-from runnel.session import checkpoint_root, materialize, utc
+from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
 from runnel.streaming.arrivals import admit, message_stream, topic_stream
-from runnel.streaming.versioned import read_all_versions, write_version
+from runnel.streaming.versioned import read_all_versions, write_state, write_version
 
 HIT_SCHEMA = StructType(
     [
@@ -34,7 +34,7 @@ def watch_batch(batch: DataFrame, batch_id: int, state_dir: str, keywords_path:
     while the job runs applies from the next batch on.
     """
     fresh = admit(batch, batch_id, state_dir).where(F.col("value").isNotNull())
-    rules = materialize(keyword_rules(batch.sparkSession.read.parquet(keywords_path)))
+    rules = write_state(keyword_rules(batch.sparkSession.read.parquet(keywords_path)), f"{state_dir}/rules", batch_id)
     hits = keyword_matches(fresh.withColumn("value", utf8_text(F.col("value"))), "value", "timestamp", rules)
     write_version(hits.select(*HIT_SCHEMA.fieldNames()), f"{state_dir}/hits", batch_id)
 

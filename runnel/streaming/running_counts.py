@@ -14,11 +14,11 @@ from runnel.functions.text import utf8_text
 from runnel.functions.time import floor_time
 from runnel.operators.ordered import rank_in_order
 from runnel.plans.settings import latest_setting_text
-from runnel.plans.topics import count_messages, ranked_tokens
+from runnel.plans.topics import WORD_ORDER, count_messages, space_words
 from runnel.plans.words import ORDER, PANE
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import read_table, stream_path
-from runnel.streaming.arrivals import DELAY, admit, message_stream, topic_stream
+from runnel.streaming.arrivals import admit, message_stream, topic_stream
 from runnel.streaming.totals import word_event_stream
 from runnel.streaming.versioned import add_unseen, read_all_versions, read_version, write_state, write_version
 
@@ -62,14 +62,15 @@ def go_on(ranked: DataFrame, finish: Callable[[DataFrame], DataFrame], batch_id:
     write_state(totals, f"{state_dir}/totals", batch_id)
 
 
-def count_batch(batch: DataFrame, batch_id: int, state_dir: str, conf: str, delay: str = DELAY) -> None:
+def count_batch(batch: DataFrame, batch_id: int, state_dir: str, conf: str) -> None:
     """Write a message for every new total of a word in the batch.
 
-    Copies of a message count once, and later ones than ``delay`` are set aside
-    (``arrivals.read_late``).
+    Copies of a message count once.  A late message counts on from the totals
+    at its arrival.
     """
-    fresh = admit(batch, batch_id, state_dir, delay).where(F.col("value").isNotNull())
-    ranked = ranked_tokens(fresh.withColumn("text", utf8_text(F.col("value"))))
+    fresh = admit(batch, batch_id, state_dir).where(F.col("value").isNotNull())
+    words = write_state(space_words(fresh.withColumn("text", utf8_text(F.col("value")))), f"{state_dir}/words", batch_id)
+    ranked = rank_in_order(words, ["word"], WORD_ORDER, "timestamp", out="n")
     go_on(ranked, lambda counted: count_messages(counted, conf), batch_id, state_dir)
 
 

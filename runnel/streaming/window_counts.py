@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from runnel.functions.text import letter_runs, utf8_text
 from runnel.functions.time import duration_micros, floor_time, micros
@@ -16,10 +16,11 @@ from runnel.operators.windows import window_counts
 from runnel.plans.topics import STREAMING_SQL_WORD_COUNT_VIEW_SQL, stream_view
 from runnel.session import checkpoint_root, utc
 from runnel.sources.tables import stream_path
-from runnel.streaming.arrivals import DELAY, SEEN_SCHEMA, admit, message_stream, topic_stream
+from runnel.streaming.arrivals import admit, message_stream, topic_stream
 from runnel.streaming.versioned import read_all_versions, read_version, stored_versions, write_state, write_version
 
 SIZE = "5 seconds"
+DELAY = "1 hour"  # how long after its end a window waits for late messages before it is emitted
 COUNTS_SCHEMA = StructType(
     [
         StructField("window_start", TimestampType(), True),
@@ -28,13 +29,18 @@ COUNTS_SCHEMA = StructType(
         StructField("count", LongType(), True),
     ]
 )
+OPEN_SCHEMA = StructType([*COUNTS_SCHEMA.fields, StructField("complete", BooleanType(), True)])
+NEWEST_SCHEMA = StructType([StructField("newest", TimestampType(), True)])
 
 
 def _emit(counts: DataFrame, complete: Column, batch_id: int, state_dir: str) -> None:
-    """Write the complete windows as output and keep the others open."""
-    complete = F.coalesce(complete, F.lit(False))
-    write_version(counts.where(complete), f"{state_dir}/emitted", batch_id)
-    write_state(counts.where(~complete), f"{state_dir}/open", batch_id)
+    """Write the complete windows as output and keep the others open.
+
+    The counts are stored once, marked, and both are read from there.
+    """
+    marked = counts.withColumn("complete", F.coalesce(complete, F.lit(False)))
+    stored = write_state(marked, f"{state_dir}/open", batch_id)
+    write_version(stored.where("complete").drop("complete"), f"{state_dir}/emitted", batch_id)
 
 
 def letter_run_counts(messages: DataFrame) -> DataFrame:
@@ -56,19 +62,28 @@ def count_batch(
 ) -> None:
     """Add one batch of the topic to the open windows, and emit those that ended ``delay`` before the newest message.
 
-    A message of an emitted window is later than that, so it is set aside as
-    late (``arrivals.read_late``) and no window is emitted twice.
+    A message of a window that was emitted before still counts: what such
+    messages add is held until ``flush_window_counts``.
     """
     spark = batch.sparkSession
-    fresh = admit(batch, batch_id, state_dir, delay).where(F.col("value").isNotNull())
-    counts = count(fresh.withColumn("text", utf8_text(F.col("value"))))
-    before = read_version(spark, f"{state_dir}/open", COUNTS_SCHEMA, before=batch_id)
-    if before is not None:
-        both = counts.unionByName(before)
-        counts = both.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
-    newest = read_version(spark, f"{state_dir}/seen", SEEN_SCHEMA).agg(F.max(micros(F.col("timestamp")))).first()[0]
-    edge = F.timestamp_micros(F.lit(newest).cast("bigint") - duration_micros(delay))
-    _emit(counts, F.col("window_end") <= edge, batch_id, state_dir)
+    fresh = admit(batch, batch_id, state_dir)
+    progress = read_version(spark, f"{state_dir}/newest", NEWEST_SCHEMA, before=batch_id)
+    before = progress.first()["newest"] if progress is not None else None
+    newest = fresh.select(F.greatest(F.max("timestamp"), F.lit(before).cast("timestamp")).alias("newest"))
+    newest = write_state(newest, f"{state_dir}/newest", batch_id).first()["newest"]
+
+    counts = count(fresh.where(F.col("value").isNotNull()).withColumn("text", utf8_text(F.col("value"))))
+    held = read_version(spark, f"{state_dir}/open", OPEN_SCHEMA, before=batch_id)
+    if held is not None:
+        counts = _added_up(counts.unionByName(held.where("not complete").drop("complete")))
+    edge = lambda time: F.timestamp_micros(micros(F.lit(time).cast("timestamp")) - duration_micros(delay))
+    was_emitted = F.coalesce(F.col("window_end") <= edge(before), F.lit(False))
+    _emit(counts, (F.col("window_end") <= edge(newest)) & ~was_emitted, batch_id, state_dir)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    """One row per window and word."""
+    return counts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def start_window_counts(
@@ -85,16 +100,17 @@ def start_window_counts(
 
 
 def flush_window_counts(spark: SparkSession, state_dir: str) -> None:
-    """Emit the windows still open, as at the end of the input."""
+    """Emit what is still held, as at the end of the input: the open windows, and what came late for emitted ones."""
     done = stored_versions(spark, f"{state_dir}/open")
     if done:
-        _emit(read_version(spark, f"{state_dir}/open", COUNTS_SCHEMA), F.lit(True), done[-1] + 1, state_dir)
+        held = read_version(spark, f"{state_dir}/open", OPEN_SCHEMA).where("not complete").drop("complete")
+        _emit(held, F.lit(True), done[-1] + 1, state_dir)
 
 
 def read_window_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every window emitted so far."""
+    """Every window emitted so far, with what came late for it before the last flush."""
     out = read_all_versions(spark, f"{state_dir}/emitted", COUNTS_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    return _added_up(out) if out is not None else spark.createDataFrame([], COUNTS_SCHEMA)
 
 
 def _count_stored(spark: SparkSession, tables_dir: str, count: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -85,21 +85,24 @@ def test_malformed_bytes_do_not_stop_a_job(spark):
     assert {r.offset: r.text for r in messages.collect()} == {1: "ok", 2: "a�b"}
 
 
-def test_windows_are_emitted_once_across_runs_and_late_messages_are_set_aside(spark, tmp_path):
+def test_windows_are_emitted_once_across_runs_and_late_messages_count(spark, tmp_path):
     inbox, state, checkpoint = (str(tmp_path / name) for name in ("log.parquet", "state", "checkpoint"))
 
+    def counts():
+        return {(r.window_start.timestamp() - T0.timestamp(), r.word): r["count"] for r in window_counts.read_window_counts(spark, state).collect()}
+
     def land(rows):
         log(spark, rows).write.mode("append").parquet(inbox)
         window_counts.start_window_counts(arrivals.message_stream(spark, inbox), state, checkpoint).awaitTermination()
-        return {(r.window_start.timestamp() - T0.timestamp(), r.word): r["count"] for r in window_counts.read_window_counts(spark, state).collect()}
+        return counts()
 
     assert land([(1, b"Ab ab b2b", at(1)), (1, b"Ab ab b2b", at(1)), (2, b"ab", at(7000))]) == {(0, "ab"): 2, (0, "b"): 2}
-    # A copy, a message three hours late and one that is on time.
-    assert land([(2, b"ab", at(7000)), (3, b"ab", at(7000 - 3 * 3600)), (4, b"ab", at(7001))]) == {(0, "ab"): 2, (0, "b"): 2}
+    # A copy, a message three hours late, one for an emitted window and one that is on time.
+    late = [(2, b"ab", at(7000)), (3, b"ab", at(7000 - 3 * 3600)), (5, b"ab", at(2)), (4, b"ab", at(7001))]
+    assert land(late) == {(0, "ab"): 2, (0, "b"): 2}
+    assert land([(6, b"zz", at(20_000)), (5, b"ab", at(2))]) == {(0, "ab"): 2, (0, "b"): 2, (7000, "ab"): 2}
     window_counts.flush_window_counts(spark, state)
-    emitted = window_counts.read_window_counts(spark, state)
-    assert emitted.count() == 3 and emitted.agg(F.sum("count")).first()[0] == 6
-    assert [r.offset for r in arrivals.read_late(spark, state).collect()] == [3]
+    assert counts() == {(0, "ab"): 3, (0, "b"): 2, (7000, "ab"): 2, (7000 - 3 * 3600, "ab"): 1, (20_000, "zz"): 1}
 
 
 def test_distinct_counts_are_ordered_within_outer_windows(spark):

@@ -92,6 +92,20 @@ def test_keywords_added_between_batches_apply(spark, tmp_path):
     assert sorted((r.offset, r.keyword) for r in hits) == [(1, "red"), (10, "blue"), (10, "red")]
 
 
+def test_late_messages_are_matched_and_counted(spark, tmp_path):
+    """Of two runs, the second brings messages from hours before the first."""
+    log = f"{tmp_path}/log"
+    spark.createDataFrame([(1, START, "red")], "rule_seq long, ts timestamp, keyword string").write.parquet(f"{tmp_path}/keywords")
+    for rows in ([(50_000, b"red", "lines")], [(7, b"red red", "lines"), (50_000, b"red", "lines")]):
+        stream = _land_messages(spark, log, rows)
+        args = (stream, f"{tmp_path}/keywords", f"{tmp_path}/watch", f"{tmp_path}/watch-checkpoint")
+        keyword_watch.start_keyword_watch(*args).awaitTermination()
+        running_counts.start_running_counts(stream, f"{tmp_path}/state", f"{tmp_path}/checkpoint", "x").awaitTermination()
+    assert sorted(r.offset for r in keyword_watch.read_hits(spark, f"{tmp_path}/watch").collect()) == [7, 50_000]
+    totals = running_counts.read_running_counts(spark, f"{tmp_path}/state").collect()
+    assert sorted((r.n, r.offset) for r in totals) == [(1, 50_000), (2, 7), (3, 7)]
+
+
 def test_replayed_messages_add_no_document(spark, tmp_path):
     for rows in ([(1, b"x", "a"), (2, None, "a")], [(2, None, "a"), (1, b"y", "b"), (3, b"z", "a")], [(1, b"x", "a")]):
         log = _land_messages(spark, f"{tmp_path}/log", rows)
