@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runnel.operators.ordered import DEFAULT_BUCKET, fill_from_marker, rank_in_order
+from runnel.operators.ordered import DEFAULT_BUCKET, fill_from_marker, rank_in_order, running_totals
+from runnel.operators.lookups import small_side
+from runnel.session import materialize
 
 ROUTES = ("released", "alert", "passed")
 
@@ -120,3 +122,48 @@ def backlog_bundles(plan: DataFrame, row_id: str, ts: str, keep: Sequence[str])
 
     held = F.transform(F.coalesce(F.col("__sorted"), F.array()), item)
     return joined.select(*keep, held.alias("held")).withColumn("held_count", F.size("held").cast("int"))
+
+
+def sweep_thresholds(
+    rows: DataFrame, thresholds: DataFrame, key: str, pane: str, order: Sequence[str], ts: str, prior: DataFrame
+) -> DataFrame:
+    """One row for each of ``thresholds``: what it would cause if it held at every time.
+
+    Returns ``threshold``, ``alerts``, ``released``, ``passed``, ``held`` and ``avg_wait_s``, the mean
+    seconds that released ``rows`` waited.  ``prior`` rows are held from the start.
+
+    Rows are ranked once, by their place in the pane and among all rows of their
+    key.  A threshold's alerts are the rows at that place of a pane.  As the
+    rest of such a pane passes, an alert releases what lies between the end of
+    the pane with the alert before it and itself, which two ranks and two
+    running totals tell.
+    """
+    ranked = materialize(rank_in_order(materialize(rows.select(key, pane, *order)), [key, pane], order, ts, out="n"))
+    placed = materialize(rank_in_order(ranked, [key], order, ts, out="at"))
+    millis = F.unix_millis(F.col(ts)).cast("decimal(20,0)")
+    placed = materialize(running_totals(placed, [key], order, ts, millis, "total"))
+    ends = placed.groupBy(key, pane).agg(F.max("at").alias("end"), F.max_by("total", "at").alias("end_total"))
+
+    raised = placed.join(small_side(thresholds), F.col("n") == F.col("threshold")).join(ends, [key, pane])
+    # A key has one alert in a pane at most.
+    last = lambda column: F.coalesce(F.lag(column).over(Window.partitionBy("threshold", key).orderBy("at")), F.lit(0))
+    waited = F.col("at") - 1 - last("end")
+    wait = waited * millis - (F.col("total") - millis - last("end_total"))
+    raised = raised.select("threshold", key, (F.col("end") - F.col("at")).alias("passed"), waited.alias("waited"), wait.alias("wait"))
+    by_key = raised.groupBy("threshold", key).agg(F.count("*").alias("alerts"), *(F.sum(c).alias(c) for c in ("passed", "waited", "wait")))
+    before = prior.groupBy(key).agg(F.count("*").alias("before"))
+    sums = by_key.join(before, key, "left").groupBy("threshold").agg(*(F.sum(c).alias(c) for c in ("alerts", "passed", "waited", "wait", "before")))
+
+    count = rows.agg(F.count("*").alias("rows")).join(prior.agg(F.count("*").alias("prior")))  # one row each
+    known = thresholds.join(sums, "threshold", "left").join(count)
+    number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    released = number("waited") + number("before")
+    passed = F.when(F.col("threshold") < 1, F.col("rows")).otherwise(number("passed"))
+    return known.select(
+        "threshold",
+        number("alerts").alias("alerts"),
+        released.alias("released"),
+        passed.alias("passed"),
+        (F.col("rows") + F.col("prior") - number("alerts") - released - passed).alias("held"),
+        F.when(F.col("waited") > 0, F.col("wait").cast("double") / F.col("waited") / 1000).alias("avg_wait_s"),
+    )

@@ -8,6 +8,7 @@ ordinary window, and carry what earlier buckets contribute through a small
 per-bucket table:
 
 * ``rank_in_order``: position of each row among its key's rows.
+* ``running_totals``: the sum of a value over the key's rows up to each row.
 * ``fill_from_marker``: the nearest non-null value at or before (or after)
   each row, the as-of "last marker" of the key.
 * ``previous_row``: the key's previous row, as a struct.
@@ -132,6 +133,18 @@ def rank_in_order(
     return joined.withColumn(out, rank.cast("bigint")).drop(_B, "__local", "__before")
 
 
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, value: Column, out: str, bucket: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including each row."""
+    keys = list(keys)
+    d = _with_bucket(df, ts, bucket).withColumn("__v", value)
+    upto = Window.partitionBy(*keys, _B).orderBy(*_order(order, False)).rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = d.groupBy(*keys, _B).agg(F.sum("__v").alias("__sum"))
+    joined = d.withColumn("__local", F.sum("__v").over(upto)).join(_before_bucket(per_bucket, keys, "__sum", "__before", "sum"), [*keys, _B])
+    return joined.withColumn(out, F.coalesce(F.col("__before"), F.lit(0)) + F.col("__local")).drop(_B, "__v", "__local", "__before")
+
+
 def fill_from_marker(
     df: DataFrame,
     keys: Sequence[str],

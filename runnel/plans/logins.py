@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions.time import utc_day
 from runnel.operators.ordered import fill_from_marker, rank_in_order
-from runnel.operators.patterns import adjacent_pairs
+from runnel.operators.patterns import adjacent_pairs, matching_runs
 from runnel.operators.sketches import approx_distinct
 from runnel.operators.users import daily_users_by_step
 from runnel.session import materialize, utc
@@ -42,6 +42,29 @@ def keyed_failed_login_warnings(spark: SparkSession, tables_dir: str) -> DataFra
     return _warnings(materialize(logins(spark, tables_dir).select(*FIELDS)), ["user_id"])
 
 
+def failed_login_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's runs of two or more failures less than 1 s apart, and whether a success followed as quickly."""
+    rows = materialize(logins(spark, tables_dir).select(*FIELDS))
+    runs = matching_runs(rows, ["user_id"], ORDER, "ts", F.col("event_type") == "fail", "1 second")
+    failed = lambda value: F.when(F.col("in_run"), value)
+    incidents = runs.groupBy("user_id", "first").agg(
+        F.max(failed(F.struct(*ORDER))).alias("last"),
+        F.count_if("in_run").alias("failures"),
+        F.array_sort(F.collect_set(failed(F.when(F.col("ip") != "", F.col("ip"))))).alias("ips"),
+        F.coalesce(F.max(~F.col("in_run") & (F.col("event_type") == "success")), F.lit(False)).alias("succeeded"),
+    )
+    return incidents.where("failures > 1").select(
+        "user_id",
+        F.col("first.event_id").alias("first_event_id"),
+        F.col("last.event_id").alias("last_event_id"),
+        F.col("first.ts").alias("start_ts"),
+        F.col("last.ts").alias("end_ts"),
+        "failures",
+        "ips",
+        "succeeded",
+    )
+
+
 def warned_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and user: warnings, the addresses involved, first and last warning time."""
     w = keyed_failed_login_warnings(spark, tables_dir)
@@ -112,6 +135,24 @@ SELECT event_id, prev_event_id, ts, user_id, ip, event_type FROM paired
 WHERE event_type = 'fail' AND prev_type = 'fail' AND epoch_us(ts) - epoch_us(prev_ts) < 1000000
 """
 
+FAILED_LOGIN_INCIDENTS_SQL = f"""
+WITH {_DISTINCT}, linked AS (
+  SELECT *, event_type IS NOT DISTINCT FROM 'fail' AS failed,
+         coalesce(lag(event_type) OVER w = 'fail' AND epoch_us(ts) - epoch_us(lag(ts) OVER w) < 1000000, false) AS follows
+  FROM logins WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+), runs AS (
+  SELECT *, count(*) FILTER (WHERE failed AND NOT follows) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS run
+  FROM linked
+)
+SELECT user_id, arg_min(event_id, (ts, event_id)) FILTER (WHERE failed) AS first_event_id,
+       arg_max(event_id, (ts, event_id)) FILTER (WHERE failed) AS last_event_id,
+       min(ts) FILTER (WHERE failed) AS start_ts, max(ts) FILTER (WHERE failed) AS end_ts,
+       count(*) FILTER (WHERE failed) AS failures,
+       coalesce(list_sort(list_distinct(list(ip) FILTER (WHERE failed AND ip <> ''))), []) AS ips,
+       coalesce(bool_or(NOT failed AND event_type = 'success'), false) AS succeeded
+FROM runs WHERE failed OR follows GROUP BY user_id, run HAVING count(*) FILTER (WHERE failed) > 1
+"""
+
 WARNED_USERS_DAILY_SQL = f"""
 WITH {_DISTINCT}, paired AS (
   SELECT *, lag(ts) OVER w AS prev_ts, lag(event_type) OVER w AS prev_type
