@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.time import duration_micros, micros
 
 
-def daily_users_by_step(rows: DataFrame, user: str, ts: str, step: str = "5 minutes", ntz: bool = False) -> DataFrame:
+def daily_users_by_step(
+    rows: DataFrame, user: str, ts: str, step: str = "5 minutes", ntz: bool = False, since: datetime | None = None
+) -> DataFrame:
     """For every day from the first to the last with rows, one row per step end.
 
     ``users`` = distinct ``user`` with a row at or after the day's midnight
     and strictly before ``step_end``.  Each user's first time per day is a
     grouped minimum (pre-aggregated before the shuffle); new users are then
     counted per step and summed along the day's steps.  Columns: ``day``
-    (date), ``step_end`` and ``users``.
+    (date), ``step_end`` and ``users``.  With ``since``, the days start with that time's at the latest.
     """
     day_us = 86_400_000_000
     step_us = duration_micros(step)
@@ -27,7 +31,8 @@ def daily_users_by_step(rows: DataFrame, user: str, ts: str, step: str = "5 minu
     # A user first seen in step i (0-based) counts from step end i + 1 on.
     step_of = (F.floor((F.col("__first") - F.col("__day") * day_us) / step_us) + 1).cast("int")
     new = firsts.groupBy("__day", step_of.alias("__step")).agg(F.count(F.lit(1)).alias("__new"))
-    bounds = firsts.agg(F.min("__day").alias("lo"), F.max("__day").alias("hi"))
+    earliest = F.floor(micros(F.lit(since).cast("timestamp")) / day_us)
+    bounds = firsts.agg(F.least(F.min("__day"), earliest).alias("lo"), F.max("__day").alias("hi"))
     days = bounds.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("__day"))
     grid = days.select("__day", F.explode(F.sequence(F.lit(1), F.lit(int(steps)))).alias("__step"))
     filled = grid.join(new, ["__day", "__step"], "left")

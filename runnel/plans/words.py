@@ -7,12 +7,15 @@ are exact text (case, spaces and the empty word kept).  Order inside a word is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.time import floor_time, utc_day, utc_text
 from runnel.operators import firing, sketches, windows
-from runnel.operators.ordered import rank_in_order
+from runnel.operators.lookups import small_side
+from runnel.operators.ordered import numbered, rank_in_order
 from runnel.operators.quality import arrival_lag, copies_per_key, watermark_drops
 from runnel.session import materialize, utc
 from runnel.sources.tables import distinct_emissions, read_table
@@ -165,43 +168,46 @@ def dropped_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _watermarked(spark, tables_dir).where("dropped").drop("dropped")
 
 
-def weighted_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every emission sent down two labelled branches, weights 1 and 2, from one scan."""
-    rows = emissions(spark, tables_dir, with_null=True).select("event_id", "ts", "word")
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Every row twice: in ``branch`` map1 with ``weight`` 1, and in map2 with weight 2."""
     branches = F.array(
         F.struct(F.lit("map1").alias("branch"), F.lit(1).alias("weight")),
         F.struct(F.lit("map2").alias("branch"), F.lit(2).alias("weight")),
     )
-    out = rows.select("*", F.inline(branches))
-    return out.select("branch", "event_id", "ts", "word", "weight")
+    return rows.select("*", F.inline(branches)).select("branch", "event_id", "ts", "word", "weight")
+
+
+def weighted_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every emission sent down two labelled branches, weights 1 and 2, from one scan."""
+    return fan_out(emissions(spark, tables_dir, with_null=True).select("event_id", "ts", "word"))
+
+
+def clean_vocabulary(words: DataFrame) -> DataFrame:
+    """``number`` (from 0, by code point) and ``word`` of the distinct words equal to their own lower-cased, trimmed form."""
+    w = F.col("word")
+    return materialize(numbered(words.where((w != "") & (w == F.lower(F.trim(w)))).select("word").distinct(), ["word"], "number"))
+
+
+def draw_words(ids: DataFrame, vocabulary: DataFrame, seed: int, start: datetime, step_seconds: float) -> DataFrame:
+    """A word and a time for each ``id``, which depend on nothing else than the arguments.
+
+    Row ``id`` takes the word at ``h mod size``, where ``h`` is the first 8 hex
+    digits of MD5 of ``"<seed>:<id>"``; its time is ``start`` plus ``id`` steps.
+    """
+    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string"))), 1, 8), 16, 10).cast("bigint")
+    drawn = ids.withColumn("number", h % max(vocabulary.count(), 1)).join(small_side(vocabulary), "number")
+    ts = F.timestamp_micros(F.unix_micros(F.lit(start).cast("timestamp")) + F.col("id") * int(step_seconds * 1_000_000))
+    return drawn.select("id", ts.alias("ts"), "word")
 
 
 def word_stream_generate(
     spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None, step_seconds: float = 1.0
 ) -> DataFrame:
-    """A seeded, reproducible word stream drawn from the clean vocabulary of the word events.
-
-    Vocabulary: distinct words equal to their own lower-cased, trimmed form,
-    sorted by code point and indexed from 0.  Row ``id`` takes the word at
-    ``h mod size``, where ``h`` is the first 8 hex digits of MD5 of
-    ``"<seed>:<id>"``; its time is the earliest event time plus ``id`` steps.
-    """
+    """A seeded, reproducible word stream drawn from the clean vocabulary of the word events; see ``draw_words``."""
     rows = emissions(spark, tables_dir, with_null=True)
-    w = F.col("word")
-    vocab = rows.where(w.isNotNull() & (w != "") & (w == F.lower(F.trim(w)))).select("word").distinct()
-    # The vocabulary is bounded by the distinct clean words, so one ordered
-    # window over it is cheap.
-    ranked = vocab.select("word", F.row_number().over(Window.orderBy(F.col("word").asc())).alias("__i"))
-    stats = rows.agg(F.countDistinct("event_id").alias("n"), F.unix_micros(F.min("ts")).alias("t0")).first()
-    size = ranked.count()
-    total = stats["n"] if n is None else n
-    ids = spark.range(total)
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string"))), 1, 8), 16, 10).cast("bigint")
-    ids = ids.withColumn("__i", (h % F.lit(size) + 1).cast("int"))
-    step_us = int(step_seconds * 1_000_000)
-    out = ids.join(F.broadcast(ranked), "__i")
-    ts = F.timestamp_micros(F.lit(stats["t0"]) + F.col("id") * F.lit(step_us))
-    return out.select("id", ts.alias("ts"), "word")
+    stats = rows.agg(F.countDistinct("event_id").alias("n"), F.min("ts").alias("start")).first()
+    ids = spark.range(stats["n"] if n is None else n)
+    return draw_words(ids, clean_vocabulary(rows), seed, stats["start"], step_seconds)
 
 
 def approx_distinct_words_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ the stream reads the same prior version and overwrites the same folder, so the
 result does not depend on how often a batch was tried.
 
 State is stored with ``write_state``, which keeps the newest two versions.
-``add_unseen`` keeps a table of rows that were each admitted once.
+``add_unseen`` keeps a table of rows that were each admitted once, and
+``write_branches`` writes several outputs from one pass over the rows.
 """
 
 from __future__ import annotations
@@ -99,3 +100,21 @@ def read_all_versions(spark: SparkSession, table_dir: str, schema: StructType) -
     if not stored_versions(spark, table_dir):
         return None
     return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+
+
+def write_branches(df: DataFrame, table_dir: str, branch: str, batch_id: int) -> None:
+    """Write the rows of each value of ``branch`` to a folder of its own, ``<branch>=<value>``, in one pass.
+
+    A batch that is tried again replaces its own rows in each folder.
+    """
+    writer = df.withColumn(VERSION, F.lit(batch_id)).write.partitionBy(branch, VERSION)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table_dir)
+
+
+def read_branches(spark: SparkSession, table_dir: str, schema: StructType, branch: str, value: str | None = None) -> DataFrame:
+    """What ``write_branches`` has written so far: all branches, or the folder of one ``value``."""
+    folder, files = _folder(spark, table_dir if value is None else f"{table_dir}/{branch}={value}")
+    if not files.exists(folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.option("basePath", table_dir).schema(schema).parquet(folder.toString())
+    return rows.select(*schema.fieldNames())

@@ -74,6 +74,16 @@ def rows_of(df, cols):
     return sorted(out)
 
 
+def test_a_changed_threshold_applies_to_a_backlog(spark):
+    """Messages from before the change are processed after it."""
+    run = tempfile.mkdtemp(prefix="live-alert-test-")
+    versions = [("threshold", "9", T0 - timedelta(days=1)), ("threshold", "1", T0 + timedelta(hours=1))]
+    spark.createDataFrame(versions, "name string, value string, valid_from timestamp").write.parquet(f"{run}/store")
+    spark.createDataFrame([msg(0, 1, f"a#&#{ms(T0)}", T0)], MESSAGE_LOG_SCHEMA).write.parquet(f"{run}/inbox")
+    start_live_alert(message_stream(spark, f"{run}/inbox"), f"{run}/store", f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    assert [(r.threshold, r.route) for r in read_emitted(spark, f"{run}/state").collect()] == [(1, "alert")]
+
+
 def test_live_alert_applies_the_current_threshold_and_resumes(spark):
     run = tempfile.mkdtemp(prefix="live-alert-test-")
     inbox, store, state, checkpoint = (os.path.join(run, d) for d in ("inbox", "store", "state", "checkpoint"))
@@ -114,7 +124,7 @@ def test_live_alert_applies_the_current_threshold_and_resumes(spark):
 
     def run_once():
         start_live_alert(
-            message_stream(spark, f"{inbox}/*", "*.parquet"), f"{store}/*", state, checkpoint, held_path=held_path
+            message_stream(spark, f"{inbox}/*", "*.parquet"), f"{store}/*", state, checkpoint, held_path=held_path, at=F.col("timestamp")
         ).awaitTermination()
 
     cols = ["source_id", "word", "ts", "flag", "route", "release_ts"]
@@ -141,6 +151,11 @@ def test_live_alert_applies_the_current_threshold_and_resumes(spark):
         ("0-5", 3, 3),
     ]
 
+    # Each route has its own folder, and held rows are stored as documents.
+    routes = {route: read_emitted(spark, state, route) for route in ("released", "alert", "passed")}
+    assert {route: rows_of(rows, cols) for route, rows in routes.items()} == {r: [w for w in want if w[4] == r] for r in routes}
+    assert {json.loads(r.source)["word"] for r in read_index(spark, state).collect()} == {word for _, word, _ in held}
+
     # A run with nothing new emits nothing more.
     run_once()
     assert rows_of(read_emitted(spark, state), cols) == want

@@ -8,8 +8,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from runnel.plans import keywords, topics, words
-from runnel.streaming import document_copy, early_firing, keyword_watch, running_counts, window_counts
+from runnel.plans import alerting, keywords, logins, topics, words
+from runnel.streaming import daily_users, document_copy, early_firing, event_time, fan_out, keyword_watch, live_alert
+from runnel.streaming import running_counts, window_counts, word_source
+from runnel.streaming.login_warnings import LOGIN_SCHEMA, login_stream
 from runnel.streaming.arrivals import MESSAGE_LOG_SCHEMA, message_stream
 from runnel.streaming.totals import WORD_EVENTS_SCHEMA, word_event_stream
 from runnel.streaming.versioned import stored_versions
@@ -116,9 +118,80 @@ def test_replayed_messages_add_no_document(spark, tmp_path):
     assert sorted((r.doc_id, r.value or "") for r in found) == [("a-0-1", "x"), ("a-0-2", ""), ("a-0-3", "z"), ("b-0-1", "y")]
 
 
+def _land_words(spark, folder, rows):
+    events = [(i, START + timedelta(seconds=s), word, 0) for i, s, word in rows]
+    spark.createDataFrame(events, WORD_EVENTS_SCHEMA).write.mode("append").parquet(folder)
+
+
+def test_windows_are_written_once_and_late_rows_reported(spark, tmp_path):
+    source, out, checkpoint = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+
+    def run():
+        query = event_time.start_counts(source, out, checkpoint, spark, delay="1 minute")
+        query.awaitTermination()
+        counts = event_time.read_counts(spark, out).collect()
+        return sorted(((r.window_start - START).seconds, r.word, r["count"]) for r in counts), event_time.dropped_rows(query)
+
+    _land_words(spark, source, [(1, 1, "a"), (1, 1, "a"), (2, 4, "a"), (3, 70, "b"), (4, 71, None)])
+    assert run() == ([(0, "a", 2)], 0)
+    _land_words(spark, source, [(3, 70, "b"), (5, 72, "b"), (6, 3, "a"), (7, 200, "c")])  # a copy, and a row for a written window
+    assert run() == ([(0, "a", 2), (70, "b", 2)], 1)
+    event_time.end_stream(checkpoint, spark)
+    assert run() == ([(0, "a", 2), (70, "b", 2), (200, "c", 1)], 0)
+
+
+def test_a_replayed_batch_leaves_each_branch_as_it_was(spark, tmp_path):
+    for rows in ([(1, 0, "a"), (2, 1, None)], [(2, 1, None), (3, 2, "")]):
+        _land_words(spark, f"{tmp_path}/in", rows)
+        stream = word_event_stream(spark, f"{tmp_path}/in")
+        fan_out.start_fan_out(stream, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    fan_out.fan_out_batch(spark.read.parquet(f"{tmp_path}/in"), 1, f"{tmp_path}/state")
+    for branch, weight in (("map1", 1), ("map2", 2)):
+        found = fan_out.read_branch(spark, f"{tmp_path}/state", branch).collect()
+        assert sorted((r.event_id, r.word, r.weight) for r in found) == [(1, "a", weight), (2, None, weight), (3, "", weight)]
+
+
+def test_each_step_of_a_day_is_reported_when_its_time_has_passed(spark, tmp_path):
+    def land(*events):
+        rows = [(i, START + timedelta(minutes=m), user, "10.0.0.1", "fail") for i, (m, user) in enumerate(events)]
+        spark.createDataFrame(rows, LOGIN_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = login_stream(spark, f"{tmp_path}/in")
+        daily_users.start_daily_users(stream, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+        return steps()
+
+    def steps():
+        found = daily_users.read_steps(spark, f"{tmp_path}/state").orderBy("step_end").collect()
+        return [(int((r.step_end - START).total_seconds()) // 60, r.users) for r in found]
+
+    assert land((1, "a"), (7, "b"), (12, "a")) == [(5, 1), (10, 2)]
+    assert land((3, "c"), (16.5, "b")) == [(5, 1), (10, 2), (15, 3)]  # c comes late
+    assert land((3 * 1440 + 11, "a"))[3:5] == [(20, 3), (25, 3)]  # two days without events follow
+    daily_users.flush_daily_users(spark, f"{tmp_path}/state")
+    found = steps()
+    assert [m for m, _ in found] == list(range(5, 4 * 1440 + 1, 5))
+    assert {users for m, users in found if 1440 < m <= 3 * 1440 + 10} == {0} and found[-1][1] == 1
+
+
+def test_the_endless_stream_goes_on_with_the_same_words(spark, tmp_path, sf001):
+    vocabulary = words.clean_vocabulary(words.emissions(spark, sf001))
+    start = words.emissions(spark, sf001, with_null=True).agg({"ts": "min"}).first()[0]
+    for _ in range(2):
+        stream = word_source.endless_words(vocabulary, 42, start, rows_per_batch=50).writeStream.format("parquet")
+        stream = stream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+        stream.start(f"{tmp_path}/out").awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/out")
+    assert got.count() == 100 and got.exceptAll(words.word_stream_generate(spark, sf001, n=100)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "streamed, stored",
     [
+        (event_time.tumbling_word_counts, words.tumbling_word_counts),
+        (fan_out.weighted_fan_out, words.weighted_fan_out),
+        (daily_users.cumulative_daily_users, logins.cumulative_daily_users),
+        (live_alert.threshold_alert_release, alerting.threshold_alert_release),
+        (live_alert.held_index_snapshot, alerting.held_index_snapshot),
+        (live_alert.route_counts_hourly, alerting.route_counts_hourly),
         (running_counts.lifetime_running_count, words.lifetime_running_count),
         (keyword_watch.keyword_watch, keywords.keyword_watch),
         (document_copy.topic_to_document_copy, topics.topic_to_document_copy),
