@@ -35,10 +35,11 @@ def snapshots(conversations: DataFrame) -> DataFrame:
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_turns`` of the conversations that no other one continues; of equal ones the smallest id."""
-    logged = materialize(snapshots(conversations))
+    logged = materialize(snapshots(conversations.where(F.col("conv_id").isNotNull())))
+    # Equal conversations become one row before they meet, however many there are.
+    distinct = logged.groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.first("n_turns").alias("n_turns"))
     continued = logged.select(F.explode("earlier").alias("whole")).distinct()
-    ends = logged.join(continued, "whole", "left_anti")
-    return ends.groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.first("n_turns").alias("n_turns")).drop("whole")
+    return distinct.join(continued, "whole", "left_anti").drop("whole")
 
 
 def guarded(text: Column) -> Column:
@@ -57,7 +58,8 @@ def render_chats(conversations: DataFrame) -> DataFrame:
     Logs hold a conversation again after every turn.  Snapshots that another
     conversation continues, and further copies of equal ones, are left out.
     Repeated rows count once; turns are put in order of their number.  A null
-    role is written ``unknown``, and a null text as an empty one.  A conversation
+    role is written ``unknown``, and a null text as an empty one.  Turns without a
+    ``conv_id`` belong to no conversation and are left out.  A conversation
     is one row of the result, so its turns are gathered together; before that,
     only digests are.
     """
