@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from runnel.sources.tables import read_table
 
 WIDTH = 5  # words in a template window
 SHARE = 0.75  # least share of an item's windows, and of its slots' values, that a document must hold
+SHORT = (3, 4)  # words of items that are found word for word anywhere; still shorter ones only where they are the whole text
 LITERALS = 2  # fewest literal words of a window: placeholders alone say nothing
 
 # Units of measure and money that follow a number.
@@ -61,31 +62,49 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, words), np.where(kind > 0, words | np.uint64(1), np.uint64(0))
 
 
-def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the slot values and the first word's number of every run of ``WIDTH`` words; a shorter text is one run.
-
-    Runs with fewer than ``LITERALS`` literal words are left out.
-    """
-    words, values = template(text)
-    width = min(WIDTH, len(words))
-    if not width:
-        return np.zeros(0, np.int64), np.zeros((0, 0), np.int64), np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(values, width)
-    hashes = np.zeros(len(runs), np.uint64)
+def _hashed(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words."""
+    hashes = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
-        hashes = scramble(hashes * np.uint64(3) + words[i : i + len(runs)])
-    telling = (runs == 0).sum(axis=1) >= min(LITERALS, width)
-    return hashes[telling].view(np.int64), runs[telling].view(np.int64), np.flatnonzero(telling)
+        hashes = scramble(hashes * np.uint64(3) + words[i : i + len(hashes)])
+    return hashes
+
 
+def template_windows(text: str | None, short: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the slot values and the first word's number of every run of ``WIDTH`` words.
 
-def _windows(key: str, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    Runs with fewer than ``LITERALS`` literal words are left out.  A shorter text
+    is one run of its plain words, without slots, and ``short`` adds such runs of
+    other lengths in a longer one.
+    """
+    words, values = template(text)
+    plain = np.where(values > 0, values, words)
+    hashes, slots, places = [], [], []
+    if len(words) >= WIDTH:
+        runs = np.lib.stride_tricks.sliding_window_view(values, WIDTH)
+        telling = (runs == 0).sum(axis=1) >= LITERALS
+        hashes, slots, places = [_hashed(words, WIDTH)[telling]], [runs[telling]], [np.flatnonzero(telling)]
+    for width in {*short, len(words)} if 0 < len(words) < WIDTH else short:
+        if width <= len(words):
+            found = _hashed(plain, width)
+            hashes.append(found)
+            slots.append(np.zeros((len(found), WIDTH), np.uint64))
+            places.append(np.arange(len(found)))
+    if not hashes:
+        return np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(slots).view(np.int64), np.concatenate(places)
+
+
+def _windows(
+    key: str, bits: np.ndarray | None, short: Sequence[int] = ()
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Template windows of every text; with ``bits``, only those that may be in that set."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, waiting = [], 0
             for id_, text in zip(batch[key], batch.text):
-                hashes, slots, places = template_windows(text)
+                hashes, slots, places = template_windows(text, short)
                 if bits is not None:
                     known = held(bits, hashes)
                     hashes, slots, places = hashes[known], slots[known], places[known]
@@ -107,6 +126,13 @@ def _table(key: str, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     return pd.DataFrame(columns | {"place": np.concatenate(places)})
 
 
+def _short_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lengths in words of those texts whose length is in ``SHORT``."""
+    for batch in batches:
+        sizes = {len(template(text)[0]) for text in batch.text} & set(SHORT)
+        yield pd.DataFrame({"size": sorted(sizes)}, dtype="int64")
+
+
 def _steady(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` under which each value in ``asked`` stands for one value in ``slots``, in at least ``SHARE`` of the places."""
     slots = rows.select(*keys, F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
@@ -155,13 +181,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``changed`` tells whether a window is held with other values only.
 
-    Null and wordless texts contain nothing and are contained nowhere.
+    Items of three or four words have no placeholders and are found word for
+    word; items of one or two words only in documents that are nothing else.
+    Null and wordless texts contain nothing and are contained nowhere.  Repeated
+    rows of a document or an item count as one text.  Other columns are ignored.
     """
     kind = "{} long, window long, slots array<long>, place long"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     asked = materialize(items.mapInPandas(_windows("item_id", None), kind.format("item_id")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    holding = materialize(texts.mapInPandas(_windows("doc_id", hashed_bits(asked, F.col("window"))), kind.format("doc_id")))
+    bits = hashed_bits(asked, F.col("window"))
+    sizes = items.mapInPandas(_short_sizes, "size long").distinct().collect()
+    holding = materialize(texts.mapInPandas(_windows("doc_id", bits, [row.size for row in sizes]), kind.format("doc_id")))
 
     # One row per window and slot values on either side, however often a text repeats it.
     valued = asked.select("item_id", "window", F.col("slots").alias("asked")).distinct()
