@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.operators.ordered import numbered, running_totals
 from runnel.session import materialize
 from runnel.sources.tables import read_table
 
@@ -52,28 +53,37 @@ def hilbert_index(cells: Column, dimensions: int, bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, deeper, lambda at: at["index"])
 
 
-def _numbers(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
-    """Each dimension as a number in its own order; strings by their first six bytes."""
-    kinds = dict(docs.dtypes)
-    text = lambda name: F.conv(F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0"), 16, 10)
-    return [(text(d) if kinds[d] == "string" else F.col(d)).cast("double") for d in dimensions]
+def _string_cuts(docs: DataFrame, name: str, parts: int) -> list[str]:
+    """The values at which a string column, in its own order, is cut into ``parts`` of about equal row counts.
 
+    Whole values are compared.  They are counted first, and the counts are
+    added up along their order, so a frequent value is one row.
+    """
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    # ``running_totals`` splits its input by time, so places stand for seconds.
+    placed = materialize(numbered(counts, ["value"], "place").withColumn("at", F.timestamp_seconds("place")))
+    upto = running_totals(placed, [], ["place"], "at", F.col("rows"), "upto", bucket=1000)
+    total = placed.agg(F.sum("rows")).first()[0]
+    part = lambda rows: F.floor(rows * parts / total)
+    times = F.least(part(F.col("upto")), F.lit(parts - 1)) - part(F.col("upto") - F.col("rows"))
+    cuts = upto.select("value", times.cast("int").alias("times")).where("times > 0").collect()  # fewer than ``parts``
+    return sorted(value for value, times in cuts for _ in range(times))
+
+
+def _cells(docs: DataFrame, dimensions: tuple[str, ...]) -> Column:
+    """Each dimension's cell: the number of its cuts below the value.  Null is below all."""
+    parts = 1 << BITS
+    texts = {name for name, kind in docs.dtypes if kind == "string"}
+    quantiles = [i / parts for i in range(1, parts)]
+    numbers = [F.percentile_approx(F.col(d).cast("double"), quantiles).alias(d) for d in dimensions if d not in texts]
+    cuts = docs.agg(*numbers).first().asDict() if numbers else {}
 
-def _ranked(docs: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
-    """``docs`` with ``_rank``, the row's gapless place in that order from 0, and the number of rows.
+    def cell(name: str) -> Column:
+        kind = "string" if name in texts else "double"
+        ends = _string_cuts(docs, name, parts) if name in texts else cuts[name] or []
+        return F.size(F.filter(F.array(*map(F.lit, ends)).cast(f"array<{kind}>"), lambda end: end < F.col(name).cast(kind)))
 
-    Rows are numbered where they lie, and only each partition's row count is added up.
-    """
-    sorted_rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
-    part = F.shiftright("_place", 33)  # the partition's number; the rest counts its rows from 0
-    counts = sorted(rows.groupBy(part.alias("part")).count().collect())
-    total, before = 0, []
-    for row in counts:  # one row for each partition
-        before += [F.lit(row.part), F.lit(total)]
-        total += row["count"]
-    rank = F.create_map(*before)[part] + F.col("_place").bitwiseAND((1 << 33) - 1) if before else F.lit(0)
-    return rows.withColumn("_rank", rank.cast("long")).drop("_place"), total
+    return F.array(*map(cell, dimensions))
 
 
 def curve_shards(
@@ -85,29 +95,34 @@ def curve_shards(
     on the Hilbert curve and then ``doc_id``, and shard sizes differ by one row
     at most.  A shard thus covers a compact range of every dimension, which
     lets readers skip files by any of them.  Null values fall in the first
-    cell.  With fewer rows than shards the last shards are empty.
+    cell.  With fewer rows than shards the last shards are empty.  Repeated rows
+    follow each other.  Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
 
-    The slots of a shard follow the curve, or the columns ``order`` if given.
-    Rows are range-partitioned, also within a cell, so a hot cell is spread.
+    The slots of a shard follow the curve, or the columns ``order`` if given, which
+    must then tell rows of one ``doc_id`` apart.  Rows are range-partitioned, also
+    within a cell, so a hot cell is spread.  Whole rows are moved once.
     """
-    numbers = _numbers(docs, dimensions)
-    parts = 1 << BITS
-    cuts = [F.percentile_approx(x, [i / parts for i in range(1, parts)]).alias(str(i)) for i, x in enumerate(numbers)]
-    bounds = docs.agg(*cuts).first()
-    ends = F.array(*(F.array(*map(F.lit, cut or [])).cast("array<double>") for cut in bounds))
-    below = lambda x, i: F.size(F.filter(F.get(ends, i), lambda cut: cut < F.coalesce(x, F.lit(float("-inf")))))
-    cells = F.transform(F.array(*numbers), below)
-    placed = docs.withColumn("_curve", hilbert_index(cells, len(dimensions), BITS))
-    rows, total = _ranked(placed, ["_curve", "doc_id"])
-    small, more = divmod(total, shards)
-    edge = more * (small + 1)  # the first shards hold one row more
-    late = F.lit(more) + F.floor((F.col("_rank") - edge) / max(small, 1))
-    shard = F.when(F.col("_rank") < edge, F.floor(F.col("_rank") / (small + 1))).otherwise(late)
-    start = F.col("shard") * small + F.least("shard", F.lit(more))
-    ranked = rows.withColumn("shard", shard.cast("int")).drop("_curve")
-    if order:
-        ranked, _ = _ranked(ranked.drop("_rank"), ["shard", *order, "doc_id"])
-    return ranked.withColumn("slot", (F.col("_rank") - start).cast("long")).drop("_rank")
+    cells = _cells(docs, dimensions)
+    placed = docs.drop("shard", "slot").withColumn("_curve", hilbert_index(cells, len(dimensions), BITS))
+    key = ["_curve", "doc_id", *order]
+    ranked = numbered(placed.select(*key) if order else placed, key, "_rank")
+    small, more = divmod(ranked.count(), shards)
+    starts = [i * small + min(i, more) for i in range(shards)]  # the first shards hold one row more
+    number = lambda reached: sum((F.when(x, 1).otherwise(0) for x in reached), F.lit(0)).cast("int")
+    start_of = lambda values: F.get(F.array(*map(F.lit, values)), F.col("shard"))
+    if not order:
+        sharded = ranked.drop("_curve").withColumn("shard", number(F.col("_rank") >= start for start in starts[1:]))
+        return sharded.withColumn("slot", (F.col("_rank") - start_of(starts)).cast("long")).drop("_rank")
+
+    # The shards' first rows tell where every other row belongs.
+    kinds = dict(ranked.dtypes)
+    firsts = ranked.where(F.col("_rank").isin(starts[1:])).select(*key).collect()  # fewer than ``shards``
+    reached = [F.struct(*key) >= F.struct(*(F.lit(v).cast(kinds[k]).alias(k) for k, v in zip(key, first))) for first in firsts]
+    sharded = placed.withColumn("shard", number(reached)).drop("_curve")
+    slots = numbered(sharded, ["shard", *order, "doc_id"], "_rank")
+    before = {row.shard: row.start for row in slots.groupBy("shard").agg(F.min("_rank").alias("start")).collect()}
+    start = start_of([before.get(i, 0) for i in range(shards)])
+    return slots.withColumn("slot", (F.col("_rank") - start).cast("long")).drop("_rank")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
