@@ -5,6 +5,7 @@ The documents, addresses, numbers and chats are made up for the tests.
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +173,14 @@ def test_contamination_is_found_beside_variants_and_in_repeated_frames(spark):
     assert found == {(0, 0): False, (1, 0): True, (2, 1): False, (3, 1): True}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["Who wrote Hamlet first", "12 + 15 = 27", "Yes", None, "one two three four five six"]
+    texts = ["Tell me: who wrote Hamlet first?", "So 12 + 15 = 27, he says.", "Who wrote Macbeth first", "Yes, he says.", "yes", "12 + 15 = 28 or so"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 1, False), (4, 2, False)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -225,6 +234,25 @@ def test_neighbours_on_the_curve_are_neighbours_in_space(spark):
     assert all(sum(abs(a[i] - b[i]) for i in range(3)) == 1 for a, b in zip(path, path[1:]))
 
 
+def test_a_source_lies_in_few_shards_whatever_its_name(spark):
+    """Names that begin alike, one source with a third of the rows, and one without a name."""
+    names = [None] + [f"common-crawl-web-{year}" for year in range(2015, 2022)]
+    rows = [(i, names[i % 12 % 8 if i % 12 < 8 else 4], "en", (i * 7919) % 1000) for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, size long")
+    placed = curve_shards.curve_shards(docs).groupBy("source").agg(F.countDistinct("shard").alias("shards"), F.count("*").alias("rows"))
+    for row in placed.collect():
+        assert row.shards <= (9 if row.rows > 1000 else 6), row
+
+
+def test_shards_follow_an_order_and_keep_repeated_documents_apart(spark):
+    docs = documents(spark, ["same text"] * 50).crossJoin(spark.range(3).withColumnRenamed("id", "at")).withColumn("slot", F.lit("x"))
+    rows = curve_shards.curve_shards(docs, ("lang", "n_chars"), order=("at",)).collect()
+    for shard in range(16):
+        own = sorted((r.slot, r.at, r.doc_id) for r in rows if r.shard == shard)
+        assert [slot for slot, _, _ in own] == list(range(len(own))) and [r[1:] for r in own] == sorted(r[1:] for r in own)
+        assert len(own) in (9, 10)
+
+
 @pytest.mark.parametrize("n", [0, 5, 100, 103])
 def test_shards_are_gapless_and_equal(spark, n):
     rows = curve_shards.curve_shards(documents(spark, [None] + ["same"] * (n - 1) if n else []), ("source", "lang", "n_chars")).collect()
@@ -266,18 +294,46 @@ def test_chats_keep_the_longest_snapshots_and_can_be_read_back(spark):
     assert sorted(map(tuple, back.collect())) == sorted((role or "unknown", text or "") for role, text in talk)
 
 
-@pytest.mark.parametrize("weights", [[0.33] + [0.67 / 19] * 19, [0.7**i for i in range(30)], [1.0] + [1e-4] * 3000, [1, 1, 8], [1.0]])
-def test_sources_keep_their_exact_weights_over_many_blocks(weights):
-    ways, end = mixture.share_out(weights), 50_000
-    taken = set()
-    for way, weight in zip(ways, weights):
-        places = [mixture.place(way, run) for run in range(mixture.runs_before(way, end))]
-        assert places == sorted(places) and mixture.place(way, len(places)) >= end
-        taken.update(places)
-        rate = weight / sum(weights)
-        assert all(abs(run - at * rate) < 2 and abs(run + 1 - (at + 1) * rate) < 2 for run, at in enumerate(places))
-        assert abs(len(places) - end * rate) < 2
-    assert taken == set(range(end))
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [0.33] + [0.67 / 19] * 19,
+        [0.7**i for i in range(30)],
+        [1.0] + [1e-4] * 3000,
+        [13, 1, 5, 0.29, 21, 0.99, 21, 5, 7.56, 5, 3, 8],
+        [1, 1, 8],
+        [1.0],
+        [],
+    ],
+)
+def test_no_source_is_ever_a_block_off_its_weight(weights):
+    end = 50_000
+    taken = mixture.schedule(weights, end)
+    assert sorted(place for places in taken for place in places) == list(range(end if weights else 0))
+    for places, weight in zip(taken, weights):
+        share = Fraction(weight) / sum(map(Fraction, weights))
+        # The lag is greatest just before and just after a block.
+        assert all(abs(run - at * share) < 1 and abs(run + 1 - (at + 1) * share) < 1 for run, at in enumerate(places))
+        assert abs(len(places) - end * share) < 1
+
+
+def test_blocks_grow_with_the_corpus():
+    sizes = [10**14, 10**13, 5, 1]
+    blocks, weights, places = mixture._plan(sizes, mixture.BLOCK, mixture.EXPONENT)
+    assert places <= mixture.PLACES and blocks[2:] == [1, 1]
+    assert all(len(at) >= n for at, n in zip(mixture.schedule(weights, places), blocks))
+
+
+def test_turns_without_a_conversation_remove_none(spark):
+    rows = [(1, 0, "user", "Hi"), (None, 0, "user", "Hi"), (None, 1, "user", "more"), (None, 0, "user", "alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert [(r.conv_id, r.n_turns) for r in chat.render_chats(table).collect()] == [(1, 1)]
+
+
+def test_the_pipeline_keeps_columns_named_like_its_own(spark):
+    docs = documents(spark, ["a b c"] * 20).withColumn("position", F.lit("mine")).withColumn("epoch", F.lit(2))
+    rows = corpus_pipeline.shard(spark, corpus_pipeline.mix_sources(spark, docs, ""), "").collect()
+    assert {(r.position, r.epoch) for r in rows} == {("mine", 2)} and {r.doc_id for r in rows} == set(range(20))
 
 
 def test_mixture_holds_every_document_and_follows_the_weights(spark):
