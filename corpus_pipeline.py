@@ -17,6 +17,8 @@ from runnel.llm.quality import THRESHOLD, learn_quality, score_quality
 from runnel.session import materialize
 from runnel.sources.tables import read_table
 
+POSITION = "mixture_position"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier predicts good."""
@@ -43,9 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """The documents in the order of the mixture, so that files written from it hold the sources at their weights.
 
     Documents of sources that weigh more than their size come again in later
-    blocks; none is left out.  ``position`` is the place in the mixture.
+    blocks; none is left out.  ``POSITION`` is the place in the mixture.
     """
-    return interleave(docs).orderBy("position", "doc_id").select(*docs.columns, "position")
+    whole = F.struct(*(c for c in docs.columns if c != POSITION)).alias("whole")
+    mixed = interleave(docs.select("doc_id", "source", "text", whole))
+    return mixed.select("whole.*", F.col("position").alias(POSITION)).orderBy(POSITION, "doc_id")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     Each shard draws on all sources, and its slots keep the order of the mixture.
     """
-    return curve_shards(docs, ("lang", "n_chars"), order=("position",)).drop("position")
+    return curve_shards(docs, ("lang", "n_chars"), order=(POSITION,)).drop(POSITION)
 
 
 STAGES = [
