@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -18,6 +19,8 @@ SAMPLE = 20_000  # documents whose candidates the trees learn from
 PRECISION = 0.9  # least share of validated spans among the candidates at or above a kind's threshold
 SUPPORT = 20  # fewest candidates at or above a threshold
 STEPS = 50  # thresholds tried
+BLOCK = 512  # spans that are put together at a time, so that a text with very many takes no quadratic time
+CONTEXT = 20  # characters before and after a candidate that its features describe
 
 # Validated kinds.  Possessive quantifiers and the look-behinds change no match: they keep very long runs linear.
 PATTERNS = {
@@ -45,23 +48,47 @@ class Selector(NamedTuple):
     thresholds: dict[str, float]
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Every leftmost match with its place: ``value``, ``start`` and ``end`` in code points.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    The pieces between the matches give the starts, so no text is copied.
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements."""
+    last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+    return F.when(F.size(items) > 0, cut).otherwise(F.array())
+
+
+def _matches(text: Column, pattern: str, keep: Callable[[Column], Column], context: bool = False) -> Column:
+    """Every leftmost match that ``keep`` accepts with its place: ``value``, ``start`` and ``end`` in code points.
+
+    The pieces between the matches give the starts, so no text is copied.  With
+    ``context``, ``before`` and ``after`` are the ends of the pieces beside it.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    empty = F.array().cast("array<struct<value:string,start:int,end:int>>")
+    fields = "value:string,start:int,end:int" + (",before:string,after:string" if context else "")
+    none = F.array().cast(f"array<struct<{fields}>>")
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        beside = [F.right(pair["gap"], F.lit(CONTEXT)).alias("before"), F.left(pair["next"], F.lit(CONTEXT)).alias("after")]
+        span = F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"), *(beside if context else []))
+        kept = F.when(keep(pair["value"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), kept.alias("spans"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return _with(inner, lambda found: F.struct(found["at"].alias("at"), F.concat(done["spans"], found["spans"]).alias("spans")))
 
-    found = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
+    def place(gaps: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        following = [F.slice(gaps, F.lit(2), F.size(gaps)).alias("next")] if context else []
+        pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value"), *following), lambda pair: pair["value"].isNotNull())
+        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return _with(pairs, lambda pairs: F.aggregate(_blocks(pairs), start, add_block, lambda done: done["spans"]))
+
+    return _with(F.split(text, pattern, -1), place)
 
 
 def _digits(value: Column) -> Column:
@@ -95,7 +122,7 @@ def validated_spans(text: Column) -> dict[str, Column]:
     can_hold = {"email": text.contains("@"), "phone": text.contains("+")}
     spans = {}
     for kind, pattern in PATTERNS.items():
-        found = F.filter(_matches(text, pattern), lambda span: _valid(kind, span["value"]))
+        found = _matches(text, pattern, lambda value, kind=kind: _valid(kind, value))
         spans[kind] = F.when(can_hold.get(kind, text.rlike("[0-9]")), found).otherwise(F.array())
     return spans
 
@@ -103,36 +130,41 @@ def validated_spans(text: Column) -> dict[str, Column]:
 def _candidates(text: Column, kind: str, validated: Column) -> Column:
     """Looser spans of one kind with their format and context features, and whether each overlaps a validated one."""
     likely = text.rlike(r"@|[\[(]at[\])]") if kind == "email" else text.rlike("[0-9]{3}|[0-9][.,:][0-9]")
+    count = lambda x, unwanted: F.length(F.regexp_replace(x, unwanted, "")).cast("double")
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
 
-    def describe(span: Column) -> Column:
-        value, start, end = span["value"], span["start"], span["end"]
-        before = F.substring(text, F.greatest(start - 19, F.lit(1)), F.least(start, F.lit(20)))
-        after = F.substring(text, end + 1, F.lit(20))
-        count = lambda x, unwanted: F.length(F.regexp_replace(x, unwanted, "")).cast("double")
+    def describe(span: Column, near: Column) -> Column:
+        value = span["value"]
         return F.struct(
-            start.alias("start"),
-            end.alias("end"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
             count(value, "[^0-9]").alias("n_digits"),
             F.length(value).cast("double").alias("size"),
             count(value, r"[\w\s]").alias("n_marks"),
             F.size(F.array_distinct(F.split(_digits(value), ""))).cast("double").alias("n_kinds"),
-            before.rlike(r"[\w.-]$").cast("double").alias("touches_before"),
-            after.rlike(r"^[\w-]").cast("double").alias("touches_after"),
-            count(before, r"[^\p{L}]").alias("letters_before"),
-            count(after, r"[^\p{L}]").alias("letters_after"),
+            span["before"].rlike(r"[\w.-]$").cast("double").alias("touches_before"),
+            span["after"].rlike(r"^[\w-]").cast("double").alias("touches_after"),
+            count(span["before"], r"[^\p{L}]").alias("letters_before"),
+            count(span["after"], r"[^\p{L}]").alias("letters_after"),
             F.lit(float(KINDS.index(kind))).alias("kind"),
-            F.exists(validated, lambda v: (v["start"] < end) & (start < v["end"])).alias("validated"),
+            F.exists(near, lambda v: meet(v, span)).alias("validated"),
         )
 
-    return F.when(likely, F.transform(_matches(text, GENERATORS[kind]), describe)).otherwise(F.array())
+    def describe_block(block: Column) -> Column:
+        whole = F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.element_at(block, -1)["end"].alias("end"))
+        near = F.filter(validated, lambda v: meet(v, whole))
+        return _with(near, lambda near: F.transform(block, lambda span: describe(span, near)))
+
+    found = _matches(text, GENERATORS[kind], lambda value: F.lit(True), context=True)
+    return F.when(likely, F.flatten(F.transform(_with(found, _blocks), describe_block))).otherwise(F.array())
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """Each document's validated spans by kind, and the candidates of all kinds."""
+def candidate_spans(docs: DataFrame) -> DataFrame:
+    """Each document's validated spans by kind, and the candidates of all kinds, from one pass over the texts."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumns(validated_spans(F.col("text")))
     candidates = F.concat(*(_candidates(F.col("text"), kind, F.col(kind)) for kind in KINDS))
-    return docs.withColumn("candidates", candidates)
+    return docs.select("doc_id", *KINDS, candidates.alias("candidates"))
 
 
 def _tree_sql(lines: list[str]) -> str:
@@ -150,29 +182,28 @@ def _score_sql(trees: list[tuple[float, str]]) -> str:
     return "1 / (1 + exp(-2 * (" + " + ".join(f"{weight}D * {tree}" for weight, tree in trees) + ")))"
 
 
-def learn_selector(docs: DataFrame) -> Selector:
-    """Trees that tell validated spans from other candidates, without seeing the validation.
+def learn_selector(spans: DataFrame) -> Selector:
+    """Trees that tell validated spans from other candidates, without seeing the validation, from ``candidate_spans``.
 
-    They learn from the candidates of ``SAMPLE`` documents, those whose ids have
-    the smallest hashes.  One candidate in five is kept from the trees; on
-    those, a kind's threshold is the lowest score from which on at least
-    ``PRECISION`` of at least ``SUPPORT`` candidates are validated.  A kind without such a score
-    adds nothing, as does a sample without both outcomes.
+    The trees learn from the candidates of ``SAMPLE`` documents, those whose ids
+    have the smallest hashes.  One candidate in five is kept from them.  On those
+    of all documents, a kind's threshold is the lowest score from which on at
+    least ``PRECISION`` of at least ``SUPPORT`` candidates are validated.  A kind without such a
+    score adds nothing, as does a sample without both outcomes.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = _with_spans(docs.join(F.broadcast(chosen.distinct()), "doc_id"))
-    rows = materialize(sample.select("doc_id", F.explode("candidates").alias("c")).select("doc_id", "c.*"))
-    rows = rows.withColumn("label", F.col("validated").cast("double"))
-    kept = F.pmod(F.xxhash64("doc_id", "start"), F.lit(5)) == 0
-    if rows.where(~kept).select("label").distinct().count() < 2:
+    chosen = spans.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    rows = lambda part: part.select("doc_id", F.explode("candidates").alias("c"))
+    kept = F.pmod(F.xxhash64("doc_id", "c.start"), F.lit(5)) == 0
+    sample = rows(spans.join(F.broadcast(chosen.distinct()), "doc_id")).where(~kept)
+    sample = materialize(sample.select(*(f"c.{name}" for name in FEATURES), F.col("c.validated").cast("double").alias("label")))
+    if sample.select("label").distinct().count() < 2:
         return Selector([], {})
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(~kept))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
     model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.select("features", "label"))
     trees = [(w, _tree_sql(t.toDebugString.strip().split("\n")[1:])) for w, t in zip(model.treeWeights, model.trees)]
 
-    scored = rows.where(kept).select(F.struct(*rows.columns).alias("c")).withColumn("score", F.expr(_score_sql(trees)))
-    step = F.floor(F.col("score") * STEPS)
-    counts = scored.groupBy("c.kind", step.alias("step")).agg(F.sum("c.label").alias("good"), F.count("*").alias("n"))
+    step = F.floor(F.expr(_score_sql(trees)) * STEPS)
+    counts = rows(spans).where(kept).groupBy("c.kind", step.alias("step")).agg(F.count_if("c.validated").alias("good"), F.count("*").alias("n"))
     thresholds = {}
     table = sorted(counts.collect(), key=lambda r: -r.step)  # at most STEPS + 1 rows a kind
     for i, kind in enumerate(KINDS):
@@ -188,14 +219,11 @@ def _named(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
-    """``doc_id``, the validated spans by kind, and ``added``: further spans that the trees selected.
+def select_spans(rows: DataFrame, selector: Selector) -> DataFrame:
+    """``doc_id``, the validated spans by kind, and ``added``: the further spans of ``candidate_spans`` that the trees select.
 
-    Spans are ``start`` and ``end`` in code points, end exclusive.  A pass over
-    the rows without a shuffle.  Null and empty texts have no spans; rows that
-    repeat a document are answered each.
+    Spans are ``start`` and ``end`` in code points, end exclusive.
     """
-    rows = _with_spans(docs)
     if selector.thresholds:
         least = "CASE " + " ".join(
             f"WHEN c.kind = {KINDS.index(kind)} THEN {score}D" for kind, score in selector.thresholds.items()
@@ -207,9 +235,36 @@ def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
     return rows.select("doc_id", *KINDS, added.alias("added"))
 
 
-def redact(text: Column, start: Column, end: Column, mark: str = "[removed]") -> Column:
-    """``text`` with one span replaced by ``mark``."""
-    return F.concat(F.substring(text, F.lit(1), start), F.lit(mark), F.substring(text, end + 1, F.length(text)))
+def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
+    """The personal data of each document; see ``select_spans``.
+
+    A pass over the rows without a shuffle.  Null and empty texts have no
+    spans; rows that repeat a document are answered each; other columns are ignored.
+    """
+    return select_spans(candidate_spans(docs), selector)
+
+
+def redact(text: Column, spans: Column, mark: str = "[removed]") -> Column:
+    """``text`` with ``mark`` in place of each span; spans may overlap, also across kinds, and then share one."""
+
+    def cut(done: Column, span: Column) -> Column:
+        gap = F.substring(done["rest"], F.lit(1), span["start"] - done["at"])
+        new = F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(gap, F.lit(mark)))).otherwise(done["out"])
+        beyond = F.greatest(span["end"] - done["at"], F.lit(0))
+        rest = F.substring(done["rest"], beyond + 1, F.length(done["rest"]))
+        return F.struct(F.greatest(span["end"], done["at"]).alias("at"), rest.alias("rest"), new.alias("out"))
+
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), text.alias("rest"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(places, start, cut, lambda done: F.concat(F.array_join(done["out"], ""), done["rest"]))
+
+
+def redacted_texts(docs: DataFrame, selector: Selector) -> DataFrame:
+    """``doc_id`` and ``text`` without the personal data of ``find_personal_data``; null stays null."""
+    whole = docs.select(F.struct("doc_id", F.col("text").alias("original")).alias("doc_id"), "text")
+    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+    spans = F.concat(*(F.transform(name, place) for name in (*KINDS, "added")))
+    return find_personal_data(whole, selector).select("doc_id.doc_id", redact(F.col("doc_id.original"), spans).alias("text"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +275,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_added`` counts those.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_personal_data(docs, learn_selector(docs))
+    spans = materialize(candidate_spans(docs))
+    found = select_spans(spans, learn_selector(spans))
     base = F.concat(*(_named(F.col(kind), kind) for kind in KINDS))
     every = []
     for i, kind in enumerate(KINDS):

@@ -5,6 +5,7 @@ The documents, addresses, numbers and chats are made up for the tests.
 
 import random
 import re
+import time
 from fractions import Fraction
 
 import pytest
@@ -222,11 +223,32 @@ def test_trees_add_spans_like_the_validated_ones(spark):
         number = f"({rng.randrange(200, 999)}) {rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
         texts.append(words(rng, 5) + (f" +1 {number} " if i % 20 else f" 01 {number} ") + words(rng, 5) + f" id{rng.randrange(10**11)}x")
     docs = documents(spark, texts)
-    rows = personal_data.find_personal_data(docs, personal_data.learn_selector(docs)).collect()
+    selector = personal_data.learn_selector(personal_data.candidate_spans(docs))
+    rows = personal_data.find_personal_data(docs, selector).collect()
     added = {r.doc_id for r in rows if any(s.kind == 3 for s in r.added)}
     assert len(added & set(range(0, 600, 20))) >= 25 and len(added) <= 40
 
 
+def test_disguised_addresses_are_added_and_redacted(spark):
+    rng = random.Random(4)
+    name = lambda: words(rng, 1)
+    texts = [f"{words(rng, 5)} {name()}@{name()}.org {words(rng, 5)}" for _ in range(600)]
+    for i in range(0, 600, 30):
+        texts[i] = f"é write to {name()} [at] {name()} [dot] org or x@y.org or 1.2.3.4, thanks"
+    docs = documents(spark, texts + [None])
+    selector = personal_data.learn_selector(personal_data.candidate_spans(docs))
+    clean = {r.doc_id: r.text for r in personal_data.redacted_texts(docs, selector).collect()}
+    assert {clean[i] for i in range(0, 600, 30)} == {"é write to [removed] or [removed] or [removed], thanks"}
+    assert clean[600] is None and all("@" not in clean[i] for i in range(600))
+
+
+def test_a_text_with_very_many_numbers_takes_seconds(spark):
+    text = ", ".join(f"+1 555 {i:06d}" if i % 2 else f"555-{i % 1000:03d}-{i % 9999:04d}" for i in range(100_000))
+    start = time.monotonic()
+    row = personal_data.candidate_spans(documents(spark, [text])).select(F.size("phone"), F.size("candidates")).first()
+    assert row[0] == 50_000 and row[1] >= 50_000 and time.monotonic() - start < 60
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space(spark):
     cells = spark.range(16**3).select(*(F.floor(F.col("id") / 16**i % 16).cast("int").alias("xyz"[i]) for i in range(3)))
     path = cells.select("*", curve_shards.hilbert_index(F.array("x", "y", "z"), 3, 4).alias("h")).orderBy("h").collect()
@@ -375,7 +397,7 @@ def test_empty_tables_give_empty_results(spark):
         toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)),
         top_k.top_k(vectors, F.col("vec_id") % 50 == 0),
         contamination.contaminated(docs, items),
-        personal_data.find_personal_data(docs, personal_data.learn_selector(docs)),
+        personal_data.find_personal_data(docs, personal_data.learn_selector(personal_data.candidate_spans(docs))),
         mixture.interleave(docs),
         url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")),
         chat.render_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
