@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from runnel.sources.tables import read_table
 PER_CLASS = 2000  # most documents of each label to learn from
 SENTENCES = 100  # most sentences of one clean document to learn from: one run, chosen by its id
 TOXIC_BYTES = 10_000_000  # toxic texts to learn from, about; they are read whole, and beyond this fewer of them
+SUPPORT = 20  # fewest toxic examples that the score is calibrated on
 SLOTS = 1 << 18  # hashed word features
 THRESHOLD = 0.5  # least score of a document predicted toxic
 BEGINNINGS = (4, 5, 6, 7, 8, 10, 12)  # bytes of a word's beginning that are features beside the whole word
@@ -29,6 +31,18 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _STOP = np.isin(np.arange(256), list(b".!?\n"))
 
 
+class Detector(NamedTuple):
+    """Word weights with the bias last, and the chance from which on a document is best taken for toxic."""
+
+    weights: np.ndarray
+    point: float
+
+    def score(self, chances: np.ndarray) -> float:
+        """Noisy-or of a document's sentences, moved so that ``point`` becomes 0.5."""
+        chance = -np.expm1(np.log1p(-chances).sum())
+        return chance * (1 - self.point) / (chance * (1 - self.point) + (1 - chance) * self.point)
+
+
 def sentence_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature slots of every word, each word's sentence number, and the sentences' end bytes.
 
@@ -92,6 +106,24 @@ def fit_sentences(texts: list[tuple[np.ndarray, np.ndarray, int]], rounds: int =
     return weights
 
 
+def fit_detector(texts: list[tuple[np.ndarray, np.ndarray, int]]) -> Detector:
+    """Weights from all ``texts``, and the point that serves weights from four fifths of them best on the last fifth.
+
+    Best is the highest F1.  With few toxic examples the point stays at 0.5.
+    """
+    texts = sorted(texts, key=lambda text: text[2])  # a fifth of each label
+    weights, held = fit_sentences(texts), texts[::5]
+    toxic = np.array([y for _, _, y in held], bool)
+    if toxic.sum() < SUPPORT:
+        return Detector(weights, 0.5)
+    trial = Detector(fit_sentences([text for i, text in enumerate(texts) if i % 5]), 0.5)
+    scores = np.array([trial.score(sentence_chances(trial.weights, f, s, s.max(initial=0) + 1)) for f, s, _ in held])
+    points = np.arange(5, 51) / 100
+    caught = scores >= points[:, None]
+    f1 = 2 * (caught & toxic).sum(axis=1) / (caught.sum(axis=1) + toxic.sum())
+    return Detector(weights, float(np.median(points[f1 == f1.max()])))
+
+
 def _training_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
@@ -108,8 +140,8 @@ def _training_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Word weights fitted on a bounded sample of ``PER_CLASS`` documents a label.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Detector:
+    """A detector fitted on a bounded sample of ``PER_CLASS`` documents a label.
 
     Of clean documents ``SENTENCES`` sentences are read.  Toxic ones are read
     whole; if they exceed ``TOXIC_BYTES`` together, some are left out by a hash.
@@ -120,13 +152,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     sample = sample.where((F.col("y") == 0) | (chance < TOXIC_BYTES / size))
     rows = sample.mapInPandas(_training_rows, "slots binary, sentence binary, y int").collect()
     width = len(BEGINNINGS) + 1
-    return fit_sentences(
+    return fit_detector(
         [(np.frombuffer(r.slots, np.int32).reshape(-1, width), np.frombuffer(r.sentence, np.int32), r.y) for r in rows]
     )
 
 
-def _scorer(weights: np.ndarray) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
-    weights = weights.astype(np.float32)
+def _scorer(detector: Detector) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
+    weights = detector.weights.astype(np.float32)
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -135,21 +167,21 @@ def _scorer(weights: np.ndarray) -> Callable[[Iterator[pd.Series]], Iterator[pd.
                 slots, sentence, ends = sentence_features(text)
                 p = sentence_chances(weights, slots, sentence, len(ends) + 1)[: len(ends)]
                 worst = int(p.argmax())
-                score[i] = -np.expm1(np.log1p(-p).sum())
+                score[i] = detector.score(p)
                 begin[i], end[i] = ends[worst - 1] if worst else 0, ends[worst]
             yield pd.DataFrame({"score": score, "worst_start": begin, "worst_end": end})
 
     return scores
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_toxicity(docs: DataFrame, detector: Detector) -> DataFrame:
     """``docs`` with ``toxicity``: ``score`` 0 to 1, and the most suspect sentence's byte range in the UTF-8 text.
 
     A pass over the rows without a shuffle.  Null and empty texts are scored
-    as one empty sentence.
+    as one empty sentence, and rows that repeat a document each.
     """
     kind = "score double, worst_start long, worst_end long"
-    return docs.withColumn("toxicity", F.pandas_udf(_scorer(weights), kind)("text"))
+    return docs.withColumn("toxicity", F.pandas_udf(_scorer(detector), kind)("text"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,9 +190,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     Labels of held-out documents are never learnt from.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    weights = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    detector = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
     score = F.col("toxicity.score")
-    return score_toxicity(docs, weights).select(
+    return score_toxicity(docs, detector).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         score.alias("score"),
