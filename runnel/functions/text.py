@@ -1,4 +1,4 @@
-"""Tokenisers.  Three different rules, kept apart on purpose.
+"""Tokenisers.  Four different rules, kept apart on purpose.
 
 * ``space_split``: split on the single character U+0020 the way the JVM's
   ``String.split(" ")`` does.  Leading and inner empty tokens stay, trailing
@@ -6,6 +6,8 @@
   one empty token.  Spark's ``split`` keeps trailing empties, so the value is
   right-trimmed of spaces first.
 * ``letter_runs``: lower-case, then every maximal run of ASCII ``a``-``z``.
+* ``unicode_words``: every maximal run of letters, marks and numbers of any
+  script, lower-cased.
 * ``clean_token``: strip leading and trailing code points <= U+0020, then
   delete every tab, space and ``.``.
 """
@@ -32,6 +34,11 @@ def letter_runs(value: Column) -> Column:
     return F.regexp_extract_all(F.lower(value), F.lit("[a-z]+"), 0)
 
 
+def unicode_words(value: Column) -> Column:
+    """Array of maximal runs of Unicode letters, marks and numbers of ``value``, lower-cased."""
+    return F.transform(F.regexp_extract_all(value, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.lower)
+
+
 def clean_token(token: Column) -> Column:
     """Strip edge control characters and spaces, then delete tabs, spaces and dots."""
     return F.translate(F.regexp_replace(token, _CONTROL_EDGES, ""), "\t .", "")

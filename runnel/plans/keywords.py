@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.time import floor_time
+from runnel.operators.cover import greedy_cover
 from runnel.operators.lookups import active_rule_counts, keyword_matches, keyword_rules
 from runnel.plans.topics import lines_messages
 from runnel.session import utc
@@ -44,6 +45,17 @@ def keyword_hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def watch_list_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watched keywords in the order of the messages that each one adds to the watch.
+
+    A keyword without a position could go without losing a message.
+    """
+    hits = keyword_watch(spark, tables_dir).select("partition", "offset", "keyword")
+    cover = greedy_cover(hits, ["partition", "offset"], "keyword")
+    listed = keyword_rule_table(spark, tables_dir).select("keyword").join(cover, "keyword", "left")
+    return listed.fillna(0, ["messages", "new_messages"]).select("keyword", "messages", "position", "new_messages")
+
+
 _RULES = """
 rules AS (
   SELECT keyword, min(ts) AS since FROM keyword_events

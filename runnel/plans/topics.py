@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.functions.text import cleaned_tokens, letter_runs, space_split, utf8_text
+from runnel.functions.text import cleaned_tokens, letter_runs, space_split, unicode_words, utf8_text
 from runnel.operators import windows
+from runnel.operators.associations import related_items
 from runnel.operators.ordered import rank_in_order
 from runnel.operators.quality import redelivery_report as delivery_summary
 from runnel.plans.settings import latest_setting_text
@@ -32,6 +33,12 @@ def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.window_counts(tokens, "timestamp", "5 seconds", ["word"])
 
 
+def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words most strongly tied to each word by shared messages: candidates for a watch list."""
+    words = F.array_distinct(unicode_words(F.col("text")))
+    return related_items(lines_messages(spark, tables_dir).select(words.alias("words")), "words", top=10)
+
+
 def stream_view(msgs: DataFrame) -> DataFrame:
     """Cleaned tokens with ``num`` = 1 and the message time as ``rowtime``."""
     toks = cleaned_tokens(msgs, "text", ["partition", "offset", "timestamp"], pos="pos", token="word")
@@ -189,3 +196,25 @@ SELECT topic, "partition", count(*) AS deliveries, count(DISTINCT "offset") AS m
        count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS tombstones
 FROM message_log GROUP BY topic, "partition"
 """
+
+RELATED_WORDS_SQL = f"""
+WITH {_LINES}, held AS (
+  SELECT "partition", "offset", list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS words FROM lines
+), rows AS (SELECT "partition", "offset", unnest(words) AS word FROM held
+), n AS (SELECT count(*)::DOUBLE AS n FROM held WHERE len(words) > 0
+), single AS (SELECT word, count(*) AS c FROM rows GROUP BY word
+), pairs AS (
+  SELECT a.word, b.word AS other, count(*) AS "both"
+  FROM rows a JOIN rows b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.word <> b.word GROUP BY ALL
+), cells AS (
+  SELECT p.word, other, "both", n, unnest([
+    {{'o': "both", 'e': a.c * b.c / n}}, {{'o': a.c - "both", 'e': a.c * (n - b.c) / n}},
+    {{'o': b.c - "both", 'e': (n - a.c) * b.c / n}}, {{'o': n - a.c - b.c + "both", 'e': (n - a.c) * (n - b.c) / n}}]) AS cell
+  FROM pairs p JOIN single a ON a.word = p.word JOIN single b ON b.word = other, n WHERE "both" * n > a.c * b.c
+), scored AS (
+  SELECT word, other, "both", round(2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END), 3) AS score
+  FROM cells GROUP BY ALL
+)
+SELECT word, (row_number() OVER (PARTITION BY word ORDER BY score DESC, other))::INTEGER AS position, other, "both", score
+FROM scored QUALIFY position <= 10
+"""
