@@ -252,7 +252,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
     block = F.pmod(F.xxhash64("vec_id"), F.lit(ceil(queries.count() / BLOCK) or 1))
-    at_home = queries.withColumn("floor", F.lit(NONE)).withColumn("block", block)
+    at_home = queries.withColumn("floor", F.lit(NONE)).withColumn("block", F.lit(0))  # a shard's own are few
     at_home = at_home.groupBy("size", "shard", "block").applyInPandas(_pack_queries, f"{asked}, homes binary")
     first = materialize(search(at_home.drop("homes")))
 
