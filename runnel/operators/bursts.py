@@ -85,6 +85,8 @@ def bursts(rows: DataFrame, word: str, ts: str, size: str) -> DataFrame:
     gains = counts.join(windows, "start_ts").join(shares, "word")
     gains = gains.withColumn("gain", F.col("hits") * F.log(F.lit(float(LIFT))) - F.col("total") * F.col("cost"))
     gains = gains.withColumn("end_ts", F.timestamp_micros(micros(F.col("start_ts")) + duration_micros(size)))
+    # As many tasks as the setting says: these are few bytes, but each word takes a call of Python.
+    gains = gains.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
     most = F.sum(F.greatest("gain", F.lit(0.0))).over(Window.partitionBy("word"))
     hopeful = gains.withColumn("most", most).where(F.col("most") > price).drop("most").withColumn("price", F.lit(price))
     kind = "word string, start_ts timestamp, end_ts timestamp, rows bigint, expected double, weight double"
