@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from runnel.functions.numbers import strict_int
 from runnel.operators.lookups import mark_membership
 from runnel.session import utc
+from runnel.sources.set_aside import store_apart
 from runnel.sources.tables import read_table
 
 
-def set_membership_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each probe's strict integer value and whether it is in the member set."""
+def set_membership_labels(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Each probe's strict integer value and whether it is in the member set.
+
+    Stored in ``folder``, with values that are not integers set aside; see ``store_apart``.
+    """
     utc(spark)
     probes = read_table(spark, tables_dir, "probe_values").withColumn("k", strict_int(F.col("value")))
     members = read_table(spark, tables_dir, "member_keys")
-    return mark_membership(probes, F.col("k"), members, "k").select("probe_id", "value", "k", "is_member")
-
-
-def unparsed_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probes whose value is not an integer."""
-    return set_membership_labels(spark, tables_dir).where(F.col("k").isNull())
+    labels = mark_membership(probes, F.col("k"), members, "k").select("probe_id", "value", "k", "is_member")
+    return store_apart(labels, F.col("k").isNotNull(), folder)
 
 
 def customer_nation_membership(spark: SparkSession, tables_dir: str, region: int = 1) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.text import cleaned_tokens, letter_runs, positioned_tokens, space_split
-from runnel.session import utc
+from runnel.session import checkpoint_root, materialize, utc
 from runnel.sources.tables import read_table
 
 
@@ -34,9 +36,15 @@ def count_tokens(lines: DataFrame, value: str, count: str) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias(count))
 
 
-def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of space-split tokens over all text lines."""
-    return count_tokens(read_table(spark, tables_dir, "text_lines"), "value", "count")
+def batch_word_count(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Counts of space-split tokens over all text lines.
+
+    Also written as ``(word,count)`` lines to ``folder``, which must be new; by
+    default it is one under the checkpoint folder.
+    """
+    counts = materialize(count_tokens(read_table(spark, tables_dir, "text_lines"), "value", "count"))
+    write_counts_text(counts, folder or f"{checkpoint_root(spark)}/word-counts-{uuid.uuid4().hex}")
+    return counts
 
 
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from runnel.operators.lookups import small_side
 from runnel.operators.ordered import numbered, rank_in_order
 from runnel.operators.quality import arrival_lag, copies_per_key, watermark_drops
 from runnel.session import materialize, utc
+from runnel.sources.set_aside import store_apart
 from runnel.sources.tables import distinct_emissions, read_table
 
 ORDER = ["ts", "event_id"]
@@ -125,18 +126,16 @@ def top_words_per_hour(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     )
 
 
-def clean_word_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per emission with its number of delivered copies and whether its word is usable."""
+def clean_word_events(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """One row per emission with its number of delivered copies and whether its word is usable.
+
+    Stored in ``folder``, with null and empty words set aside; see ``store_apart``.
+    """
     utc(spark)
     rows = read_table(spark, tables_dir, "word_events")
     out = copies_per_key(rows, "event_id", ["ts", "word", "task_id"])
     usable = F.coalesce(F.col("word") != "", F.lit(False))
-    return out.select("event_id", "ts", "word", "task_id", "copies", usable.alias("usable"))
-
-
-def quarantined_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Emissions set aside because their word is null or empty."""
-    return clean_word_events(spark, tables_dir).where(~F.col("usable"))
+    return store_apart(out.select("event_id", "ts", "word", "task_id", "copies", usable.alias("usable")), F.col("usable"), folder)
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,20 +151,16 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = emissions(spark, tables_dir).select("event_id", "ts", "word")
-    return watermark_drops(rows, "event_id", "ts", "5 seconds", "3500 milliseconds")
-
-
-def late_tolerant_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """5-second window counts with a 3.5 s watermark: rows of closed windows are dropped."""
-    kept = _watermarked(spark, tables_dir).where(~F.col("dropped"))
-    return windows.window_counts(kept, "ts", "5 seconds", ["word"], with_end=False)
-
+def late_tolerant_window_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """5-second window counts with a 3.5 s watermark: rows of closed windows are dropped.
 
-def dropped_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows the 3.5 s watermark drops."""
-    return _watermarked(spark, tables_dir).where("dropped").drop("dropped")
+    The rows are stored in ``folder`` with the dropped ones set aside, where
+    they can be counted; see ``store_apart``.
+    """
+    rows = emissions(spark, tables_dir).select("event_id", "ts", "word")
+    marked = watermark_drops(rows, "event_id", "ts", "5 seconds", "3500 milliseconds")
+    stored = store_apart(marked, ~F.col("dropped"), folder)
+    return windows.window_counts(stored.where(~F.col("dropped")), "ts", "5 seconds", ["word"], with_end=False)
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
