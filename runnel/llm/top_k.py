@@ -100,9 +100,11 @@ def _padded(vectors: pd.Series) -> np.ndarray:
 
 def in_shards(points: DataFrame) -> DataFrame:
     """``points`` with their ``shard``: a region, cut by hash where it holds too many (as equal vectors can)."""
-    wanted = min(ceil(points.count() / SHARD), REGIONS)
-    some = points.orderBy(F.xxhash64("vec_id", "vector")).limit(PER_REGION * wanted).select("vector").toPandas()
-    regions = Regions(_padded(some.vector), wanted)
+    total = points.count()
+    wanted = min(ceil(total / SHARD), REGIONS)
+    # Each task sends its share of the sample only, and as Arrow, so the driver never holds more than the sample.
+    some = points.select("vector").sample(min(PER_REGION * wanted / max(total, 1), 1.0), seed=0).toArrow()
+    regions = Regions(_padded(some["vector"].to_pandas()), wanted)
 
     @F.pandas_udf("long")
     def region_of(vectors: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -232,6 +234,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Shards and blocks of queries are packed as one row each, so a search of one
     shard for one block is a bounded task.  Which of these searches are needed is
     decided on the shards' boxes alone, before any shard is sent to a block.
+    Packed rows are far larger than Spark expects, so their joins are merges:
+    a broadcast would bring them all to the driver.
     """
     spark = vectors.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # searches are few rows but much work
@@ -245,7 +249,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def search(asking: DataFrame) -> DataFrame:
-        pairs = trees.drop("box").join(asking, ["size", "shard"]).repartition(tasks, "size", "shard", "block")
+        pairs = trees.drop("box").join(asking.hint("merge"), ["size", "shard"]).repartition(tasks, "size", "shard", "block")
         return pairs.groupBy("size", "shard", "block").applyInPandas(_search(k), "query_id long, vec_id long, score long")
 
     def ranked(found: DataFrame) -> DataFrame:
@@ -264,7 +268,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     boxes = boxes.groupBy("size", "chunk").applyInPandas(_pack_boxes, "size int, chunk long, shards binary, boxes binary")
     # Every block meets every chunk of boxes; the salt spreads the blocks over the tasks.
     boxes = boxes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    meeting = blocks.withColumn("salt", F.pmod("block", F.lit(tasks))).join(boxes, ["size", "salt"])
+    meeting = blocks.withColumn("salt", F.pmod("block", F.lit(tasks))).join(boxes.hint("merge"), ["size", "salt"])
     others = meeting.groupBy("size", "salt", "chunk", "block").applyInPandas(_reachable, asked)
     return ranked(first.union(search(others))).select("query_id", "rank", "vec_id", "score")
 
