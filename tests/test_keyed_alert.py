@@ -3,11 +3,12 @@
 All rows are made up for the tests.
 """
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from runnel.streaming.keyed_alert import FLAGGED, read_released, start_keyed_alert
+from runnel.streaming.keyed_alert import FLAGGED, KEYS, read_released, start_keyed_alert
 
 T0 = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
@@ -46,3 +47,15 @@ def test_state_stays_level_when_rows_expire(spark, tmp_path):
     assert len(out) == 200 and {r.route for r in out} == {"expired"}
     sizes = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress]
     assert len(sizes) >= 6 and max(sizes[3:]) <= max(sizes[:3])
+
+
+def test_timers_do_not_grow_with_words_and_alerts(spark, tmp_path):
+    rows = [row(f"{w}-{i}", 2 * i + flag, flag, f"w{w}") for w in range(200) for i in range(10) for flag in (0, 1)]
+    rows = [(f"{r[0]}-{r[5]}", *r[1:4], number, r[5]) for number, r in enumerate(rows)]
+    spark.createDataFrame([*rows, ("end", "z", T0 + timedelta(days=9), 0, len(rows), 2)], FLAGGED).write.parquet(f"{tmp_path}/in")
+    query = start_keyed_alert(spark.readStream.schema(FLAGGED).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    out = read_released(spark, f"{tmp_path}/out").where("word != 'z'").collect()
+    assert len(out) == 4000 and all(r.release_ts - r.ts == timedelta(minutes=1 - r.flag) for r in out)
+    timers = [json.loads(batch.json)["stateOperators"][0]["customMetrics"]["numRegisteredTimers"] for batch in query.recentProgress]
+    assert 0 < sum(timers) <= KEYS
