@@ -17,6 +17,14 @@ spark = spark.config("spark.eventLog.dir", "file://{folder}/log").config("spark.
 spark = spark.config("spark.eventLog.compress", "false").config("spark.checkpoint.dir", "{folder}/state").getOrCreate()
 """
 
+BRANCHES = """
+from runnel.plans.words import fan_out
+from runnel.streaming.versioned import write_branches
+rows = spark.range(1_000_000, numPartitions=2).select(F.col("id").alias("event_id"), F.current_timestamp().alias("ts"), F.lit("a").alias("word"))
+write_branches(fan_out(rows), "{folder}/branches", "branch", 0)
+assert spark.read.parquet("{folder}/branches").groupBy("branch").count().count() == 2
+"""
+
 SHARDS = """
 from runnel.llm import top_k
 top_k.SHARD = 1000
@@ -38,6 +46,11 @@ def tasks(folder, script):
     return [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
 
 
+def test_branches_are_written_without_holding_their_rows(tmp_path):
+    writers = [t for t in tasks(tmp_path, BRANCHES) if t["Output Metrics"]["Bytes Written"]]
+    assert writers and max(t["Peak Execution Memory"] for t in writers) < 1e6
+
+
 def test_the_driver_gets_one_sample_of_the_vectors(tmp_path):
     sample = 20 * 64 * 64 * 8  # regions, vectors for each, dimensions, bytes
     received = sum(t["Result Size"] for t in tasks(tmp_path, SHARDS))
