@@ -36,7 +36,8 @@ def watch_batch(batch: DataFrame, batch_id: int, state_dir: str, keywords_path:
     fresh = admit(batch, batch_id, state_dir).where(F.col("value").isNotNull())
     rules = write_state(keyword_rules(batch.sparkSession.read.parquet(keywords_path)), f"{state_dir}/rules", batch_id)
     hits = keyword_matches(fresh.withColumn("value", utf8_text(F.col("value"))), "value", "timestamp", rules)
-    write_version(hits.select(*HIT_SCHEMA.fieldNames()), f"{state_dir}/hits", batch_id)
+    # A message is repeated for each of its keywords, which zstd stores in a few bytes.
+    write_version(hits.select(*HIT_SCHEMA.fieldNames()), f"{state_dir}/hits", batch_id, compression="zstd")
 
 
 def start_keyword_watch(messages: DataFrame, keywords_path: str, state_dir: str, checkpoint: str) -> StreamingQuery:

@@ -94,6 +94,19 @@ def test_keywords_added_between_batches_apply(spark, tmp_path):
     assert sorted((r.offset, r.keyword) for r in hits) == [(1, "red"), (10, "blue"), (10, "red")]
 
 
+def test_a_message_with_many_keywords_is_stored_in_little_more_than_its_own_size(spark, tmp_path):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = ["".join(rng.choices(letters, k=2000)) + letters for _ in range(3000)]
+    rules = [(i, START, letter) for i, letter in enumerate(letters)]
+    spark.createDataFrame(rules, "rule_seq long, ts timestamp, keyword string").write.parquet(f"{tmp_path}/keywords")
+    log = _land_messages(spark, f"{tmp_path}/log", [(i, text.encode(), "lines") for i, text in enumerate(texts)])
+    keyword_watch.start_keyword_watch(log, f"{tmp_path}/keywords", f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    assert keyword_watch.read_hits(spark, f"{tmp_path}/state").count() == 78_000
+    stored = sum(file.stat().st_size for file in (tmp_path / "state" / "hits").rglob("*.parquet"))
+    assert stored < 1.5 * sum(map(len, texts))
+
+
 def test_late_messages_are_matched_and_counted(spark, tmp_path):
     """Of two runs, the second brings messages from hours before the first."""
     log = f"{tmp_path}/log"
