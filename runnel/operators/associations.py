@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runnel.operators.ordered import numbered
 from runnel.session import materialize
 
 
@@ -28,25 +29,33 @@ def related_items(sets: DataFrame, items: str, top: int) -> DataFrame:
     Returns ``word, position, other, both, score``; ties in ``score`` (three
     decimals) go to the first ``other`` by code point.
 
-    Each pair is counted once, in order, and the counts are combined inside
-    every task, so the shuffle carries one row per pair of words and task, not
-    one per message.  A set of d items takes d * d / 2 steps in its own task.
+    Items are numbered in their order first, and pairs are counted and ranked by
+    number, so that what is shuffled most is short.  Each pair is counted once,
+    in order, and the counts are combined inside every task, so the shuffle
+    carries one row per pair of items and task, not one per set.  A set of d
+    items takes d * d / 2 steps in its own task.
     """
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes can make many pairs
-    filled = materialize(sets.where(F.size(items) > 0).select(F.array_sort(items).alias("__items")).repartition(tasks))
-    held = filled.select(F.explode("__items").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("held"))
-    first = filled.select("__items", F.posexplode("__items").alias("__at", "a"))
+    set_id = F.monotonically_increasing_id().alias("__set")
+    filled = materialize(sets.where(F.size(items) > 0).select(set_id, F.col(items).alias("__items")))
+    members = filled.select("__set", F.explode("__items").alias("word")).where(F.col("word").isNotNull())
+    held = materialize(numbered(members.groupBy("word").agg(F.count(F.lit(1)).alias("held")), ["word"], "number"))
+    members = members.join(held, "word").select("__set", "number").repartition(tasks, "__set")
+    numbers = materialize(members.groupBy("__set").agg(F.sort_array(F.collect_list("number")).alias("__items")).drop("__set"))
+    first = numbers.select("__items", F.posexplode("__items").alias("__at", "a"))
     rest = F.slice("__items", F.col("__at") + 2, F.size("__items"))
     pairs = first.select("a", F.explode(rest).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
-    pairs = pairs.join(held.select(F.col("word").alias("a"), F.col("held").alias("in_a")), "a")
-    pairs = pairs.join(held.select(F.col("word").alias("b"), F.col("held").alias("in_b")), "b")
+    pairs = pairs.join(held.select(F.col("number").alias("a"), F.col("held").alias("in_a")), "a")
+    pairs = pairs.join(held.select(F.col("number").alias("b"), F.col("held").alias("in_b")), "b")
     pairs = pairs.withColumn("n", F.lit(filled.count()))
     # Decimals, because the products of two counts can pass 64 bits.
     wide = [F.col(c).cast("decimal(19,0)") for c in ("both", "n", "in_a", "in_b")]
     tied = pairs.where(wide[0] * wide[1] > wide[2] * wide[3])
     score = F.round(log_likelihood(F.col("both"), F.col("in_a"), F.col("in_b"), F.col("n")), 3)
-    sides = F.array(*(F.struct(F.col(x).alias("word"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    sides = F.array(*(F.struct(F.col(x).alias("item"), F.col(y).alias("mate")) for x, y in ("ab", "ba")))
     links = tied.select("both", score.alias("score"), F.explode(sides).alias("side")).select("side.*", "both", "score")
-    best = Window.partitionBy("word").orderBy(F.desc("score"), "other")
+    best = Window.partitionBy("item").orderBy(F.desc("score"), "mate")
     ranked = links.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
-    return ranked.select("word", "position", "other", "both", "score")
+    named = ranked.join(held.select(F.col("number").alias("item"), "word"), "item")
+    named = named.join(held.select(F.col("number").alias("mate"), F.col("word").alias("other")), "mate")
+    return named.select("word", "position", "other", "both", "score")

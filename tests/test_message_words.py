@@ -61,6 +61,14 @@ def test_related_items_by_hand(spark):
     assert got == {(x, i): link for x, links in want.items() for i, link in enumerate(sorted(links)[:2], 1)}
 
 
+def test_related_items_leave_out_nulls_and_order_ties_by_code_point(spark):
+    sets = [["b", "é"], ["b", "Z"]] * 2 + [[None], ["c", None], ["c"], ["c"], []]  # equal sets count each
+    rows = related_items(spark.createDataFrame([(s,) for s in sets], "words array<string>"), "words", top=5).collect()
+    assert sorted(r[:4] for r in rows) == [("Z", 1, "b", 2), ("b", 1, "Z", 2), ("b", 2, "é", 2), ("é", 1, "b", 2)]
+    assert {r.score for r in rows} == {round(4 * log(2) + 4 * log(2 / 3) + 8 * log(4 / 3), 3)}
+    assert related_items(spark.createDataFrame([([None],)], "words array<string>"), "words", top=5).isEmpty()
+
+
 @pytest.mark.parametrize("lookahead", [1, 3, 14])
 def test_cover_takes_the_most_useful_label_each_time(spark, lookahead):
     chance = random.Random(lookahead)

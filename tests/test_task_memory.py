@@ -1,4 +1,4 @@
-"""What tasks hold in memory and send to the driver, as Spark's event log tells it.
+"""What tasks hold in memory, shuffle and send to the driver, as Spark's event log tells it.
 
 All rows are made up for the tests.
 """
@@ -34,6 +34,14 @@ vectors = spark.range(20_000, numPartitions=20).select(F.col("id").alias("vec_id
 assert top_k.top_k(vectors, F.col("vec_id") % 10 == 0).count() == 10_000
 """
 
+PAIRS = """
+from runnel.operators.associations import related_items
+spark.conf.set("spark.sql.shuffle.partitions", 4)
+item = lambda i: F.concat(F.lit("an-item-with-a-long-name-"), F.pmod(F.xxhash64("id", i), F.lit(500)))
+sets = spark.range(2_000).select(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(20)), item)).alias("items"))
+assert related_items(sets, "items", top=1).count() == 500
+"""
+
 
 def tasks(folder, script):
     """The metrics of every task of ``script``, run in a session of its own."""
@@ -55,3 +63,8 @@ def test_the_driver_gets_one_sample_of_the_vectors(tmp_path):
     sample = 20 * 64 * 64 * 8  # regions, vectors for each, dimensions, bytes
     received = sum(t["Result Size"] for t in tasks(tmp_path, SHARDS))
     assert received < 3 * sample  # tasks also report their own metrics
+
+
+def test_pairs_are_shuffled_without_the_names_of_their_items(tmp_path):
+    written = sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks(tmp_path, PAIRS))
+    assert written < 12 * 500 * 499 / 2 * 2  # bytes for each pair in each of two tasks
