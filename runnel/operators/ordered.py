last_n_pane_sums: Split only panes that are large for one task

Symptom: last_n_pane_sums shuffled far more than it read; on 3,535,147 word events 520 MB were written and 520 MB read.
Evidence: Every pane was cut into one-second buckets, though nearly all panes have a few rows; the 3,499,291 rows left 3,306,731 bucket tails, which were shuffled twice and joined back, and the input was read and deduplicated once for each side of that join.
Fix: Panes are counted by a remainder of their hash first, and only those with more than a quarter of a task's average rows are split; the others need one window and no join. The deduplicated rows are stored once for both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 671 s, shuffle 5.65 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.93 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5334 -> 2656 s, shuffle 32.29 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 5.56 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1158 -> 651 s, shuffle 5.40 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -25,6 +25,11 @@ input is read twice (once for the rows, once for the per-bucket table), so a
 caller whose input is expensive to compute materialises it first
 (``runnel.session.materialize``).
 
+Where most keys have few rows, the per-bucket table is nearly as long as the
+input.  With ``only_large`` a function first finds the keys that are large for
+one task (``large_keys``); all others keep their rows in one bucket and need
+nothing from the table.
+
 Order columns must give a total order inside a key for exact positions; a time
 column that is null would not fall in any bucket and raises an error.
 """
@@ -32,6 +37,8 @@ column that is null would not fall in any bucket and raises an error.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +57,25 @@ STRETCH = 86_400
 _B = "__bucket"
 
 
+def large_keys(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key may hold more than a quarter of the rows that each task gets on average.
+
+    Keys are counted by a remainder of their hash, so that the shuffle stays
+    short however many keys there are.  No large key is missed; a small one that
+    shares its remainder with many rows is taken for large.
+    """
+    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(4 * parts))
+    counts = df.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("rows"))
+    full = counts.where(F.col("rows") > df.count() / parts).collect()  # fewer than ``parts``
+    return slot.isin([r["slot"] for r in full])
+
+
+def incomplete(keys: Sequence[str]) -> Column:
+    """Whether any of ``keys`` is null; such rows match no other bucket of their key."""
+    return reduce(or_, (F.col(k).isNull() for k in keys), F.lit(False))
+
+
 def _with_bucket(df: DataFrame, ts: str, bucket: str) -> DataFrame:
     t = F.col(ts)
     checked = F.when(t.isNull(), F.raise_error(F.lit(f"null time in column {ts}"))).otherwise(bucket_index(t, bucket))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.time import bucket_index, floor_time
-from runnel.operators.ordered import DEFAULT_BUCKET
+from runnel.operators.ordered import DEFAULT_BUCKET, incomplete, large_keys
 
 _B = "__bucket"
 
@@ -65,6 +65,7 @@ def trailing_rows(
     kept: str = "kept",
     total: str = "total",
     bucket: str = DEFAULT_BUCKET,
+    only_large: bool = False,
 ) -> DataFrame:
     """For each row, the count and sum of ``value`` over the key's last ``n`` rows up to it.
 
@@ -74,10 +75,14 @@ def trailing_rows(
     which come from the tails of the previous ``n - 1`` non-empty buckets.
     One ordered pass computes both the frame and the tails, so rows tied on
     every order column can never be counted in two different orders.
+
+    With ``only_large`` only keys that are large for one task are split, which
+    spares the others the tails; ``rows`` are then read once more to count them.
     """
     keys = list(keys)
     v = F.coalesce(F.col(value), F.lit(0))
-    d = rows.withColumn(_B, bucket_index(F.col(ts), bucket))
+    large = large_keys(rows, keys) if only_large else F.lit(True)
+    d = rows.withColumn(_B, F.when(large | incomplete(keys), bucket_index(F.col(ts), bucket)).otherwise(0))
     part = Window.partitionBy(*keys, _B)
     ordered = part.orderBy(*[F.col(c).asc_nulls_last() for c in order])
     frame = ordered.rowsBetween(-(n - 1), 0)
@@ -87,7 +92,7 @@ def trailing_rows(
         .withColumn("__lcnt", F.count(F.lit(1)).over(frame))
         .withColumn("__size", F.count(F.lit(1)).over(part))
     )
-    tail_rows = d.where(F.col("__lp") > F.col("__size") - F.lit(n - 1))
+    tail_rows = d.where(large & (F.col("__lp") > F.col("__size") - F.lit(n - 1)))
     tails = tail_rows.groupBy(*keys, _B).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("__lp", v.alias("v")))), lambda e: e["v"]).alias("__tail")
     )

@@ -55,7 +55,8 @@ def last_n_pane_sums(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
     rows = emissions(spark, tables_dir).select(
         "event_id", "ts", "word", "task_id", floor_time(F.col("ts"), PANE).alias("window_start")
     )
-    out = windows.trailing_rows(rows, ["word", "window_start"], ORDER, "ts", "task_id", n, "kept", "task_sum")
+    panes = ["word", "window_start"]
+    out = windows.trailing_rows(materialize(rows), panes, ORDER, "ts", "task_id", n, "kept", "task_sum", only_large=True)
     return out.select("event_id", "word", "window_start", "kept", "task_sum")
 
 

@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from runnel.operators.ordered import fill_from_marker, numbered, previous_row, rank_in_order
+from runnel.operators.ordered import fill_from_marker, large_keys, numbered, previous_row, rank_in_order
+from runnel.operators.windows import trailing_rows
+from runnel.plans import words
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +92,41 @@ def test_values_are_carried_over_many_days_without_a_key(spark):
         assert r.n == r.seq + 1
         assert r["last"] == max((m for m in marks if m <= r.seq), default=None)
         assert r.following == min((m for m in marks if m >= r.seq), default=None)
+
+
+@pytest.fixture(scope="module")
+def word_events(spark, tmp_path_factory):
+    """A folder with made-up emissions: 2,000 words with three rows each, seconds apart, and a copy of each first row."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + 5 * F.floor(F.col("id") / 2000))
+    word = F.concat(F.lit("w"), F.col("id") % 2000)
+    rows = spark.range(6000).select(F.col("id").alias("event_id"), at.alias("ts"), word.alias("word"), (F.col("id") % 7).cast("int").alias("task_id"))
+    rows.union(rows.where("event_id < 2000")).write.parquet(f"{folder}/word_events.parquet")
+    return folder
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_with_many_rows_are_found(spark, rows):
+    large = rows.where(large_keys(rows, ["key"])).groupBy("key").count().collect()
+    assert [tuple(r) for r in large] == [("hot", 400)]
+    assert rows.limit(0).where(large_keys(rows.limit(0), ["key"])).isEmpty()
+
+
+@pytest.mark.parametrize("only_large", [False, True])
+def test_trailing_rows_of_large_small_and_null_keys(spark, rows, only_large):
+    nulls = rows.where("key = 'cold'").select(F.lit(None).cast("string").alias("key"), "ts", F.col("seq") + 1000, "marker")
+    out = trailing_rows(rows.union(nulls), ["key"], ["ts", "seq"], "ts", "seq", 3, only_large=only_large).collect()
+    hot, cold = list(range(400)), list(range(400, 405))
+    want = {x: (len(last), sum(last)) for part in (hot, cold) for i, x in enumerate(part) for last in [part[max(0, i - 2) : i + 1]]}
+    want |= {x + 1000: (1, x + 1000) for x in cold}  # without a key each second stands by itself
+    assert {r.seq: (r.kept, r.total) for r in out} == want
+
+
+def test_small_panes_are_summed_without_a_join(spark, word_events):
+    out = words.last_n_pane_sums(spark, word_events)
+    assert "Join" not in plan_of(out)
+    want = {i: (1 + i // 2000, sum(j % 7 for j in range(i, -1, -2000))) for i in range(6000)}
+    assert {r.event_id: (r.kept, r.task_sum) for r in out.collect()} == want
