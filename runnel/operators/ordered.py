accumulating_pane_sums: Rank panes whole unless they are large for one task

Symptom: accumulating_pane_sums shuffled far more than it read; on 3,535,147 word events 351 MB were written and 351 MB read.
Evidence: Every pane was cut into one-second buckets, though nearly all panes have a few rows; the 3,499,291 rows gave 3,306,731 bucket counts, which were shuffled twice and joined back.
Fix: As in last_n_pane_sums, only panes with more than a quarter of a task's average rows are cut into buckets; the others need one window and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 502 s, shuffle 3.82 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.91 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3313 -> 2191 s, shuffle 21.10 -> 11.73 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 5.48 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 734 -> 533 s, shuffle 3.61 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -134,15 +134,23 @@ def rank_in_order(
     out: str = "n",
     ties: str = "rows",
     bucket: str = DEFAULT_BUCKET,
+    only_large: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row among the rows of its key.
 
     ``ties="rows"`` numbers rows one by one in ``order``.  ``ties="range"``
     gives every row the number of key rows whose ``ts`` is at or before its
     own, so rows tied on ``ts`` share a value (a RANGE frame).
+
+    Rows with a null key are left out.  With ``only_large`` only keys that are
+    large for one task are split; ``df`` is then read once more to count them.
     """
     keys = list(keys)
-    d = _with_bucket(df, ts, bucket)
+    d, counted = _with_bucket(df, ts, bucket), df
+    if only_large:
+        large = large_keys(df, keys)
+        d = d.where(~incomplete(keys)).withColumn(_B, F.when(large | F.col(ts).isNull(), F.col(_B)).otherwise(0))
+        counted = df.where(large)
     local_window = Window.partitionBy(*keys, _B)
     if ties == "rows":
         local = F.row_number().over(local_window.orderBy(*_order(order, False)))
@@ -153,8 +161,9 @@ def rank_in_order(
     else:
         raise ValueError("ties must be 'rows' or 'range'")
     d = d.withColumn("__local", local)
-    per_bucket = _with_bucket(df.select(*keys, ts), ts, bucket).groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__rows"))
-    joined = d.join(_before_bucket(per_bucket, keys, "__rows", "__before", "sum"), [*keys, _B])
+    per_bucket = _with_bucket(counted.select(*keys, ts), ts, bucket).groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__rows"))
+    before = _before_bucket(per_bucket, keys, "__rows", "__before", "sum")
+    joined = d.join(before, [*keys, _B], "left" if only_large else "inner")
     rank = F.coalesce(F.col("__before"), F.lit(0)) + F.col("__local")
     return joined.withColumn(out, rank.cast("bigint")).drop(_B, "__local", "__before")
 

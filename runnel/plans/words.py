@@ -46,7 +46,7 @@ def accumulating_pane_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = materialize(
         emissions(spark, tables_dir).select("event_id", "ts", "word", floor_time(F.col("ts"), PANE).alias("window_start"))
     )
-    ranked = rank_in_order(rows, ["word", "window_start"], ORDER, "ts", out="pane_count")
+    ranked = rank_in_order(rows, ["word", "window_start"], ORDER, "ts", out="pane_count", only_large=True)
     return ranked.select("event_id", "word", "window_start", "pane_count")
 
 

@@ -125,6 +125,25 @@ def test_trailing_rows_of_large_small_and_null_keys(spark, rows, only_large):
     assert {r.seq: (r.kept, r.total) for r in out} == want
 
 
+@pytest.mark.parametrize("ties", ["rows", "range"])
+def test_ranks_are_the_same_if_only_large_keys_are_split(spark, rows, ties):
+    nulls = rows.where("key = 'cold'").withColumn("key", F.lit(None).cast("string"))
+    every, large = (
+        rank_in_order(rows.union(nulls), ["key"], ["ts", "seq"], "ts", ties=ties, only_large=only).select("seq", "n").collect()
+        for only in (False, True)
+    )
+    assert sorted(every) == sorted(large) and len(large) == 405  # rows without a key get no rank
+    timeless = rows.withColumn("ts", F.lit(None).cast("timestamp"))
+    with pytest.raises(Exception, match="null time in column ts"):
+        rank_in_order(timeless, ["key"], ["seq"], "ts", only_large=True).collect()
+
+
+def test_small_panes_are_counted_without_a_join(spark, word_events):
+    out = words.accumulating_pane_sums(spark, word_events)
+    assert "Join" not in plan_of(out)
+    assert {r.event_id: r.pane_count for r in out.collect()} == {i: 1 + i // 2000 for i in range(6000)}
+
+
 def test_small_panes_are_summed_without_a_join(spark, word_events):
     out = words.last_n_pane_sums(spark, word_events)
     assert "Join" not in plan_of(out)
